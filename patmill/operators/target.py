@@ -36,14 +36,31 @@ def conform_to_target(df: DataFrame, schema: T.StructType) -> DataFrame:
     with ``try_cast`` (a value that does not fit becomes NULL and is then caught
     by the required-column check), and target columns nobody fills are NULL."""
     by_lower = {c.lower(): c for c in df.columns}
+    types = dict(df.dtypes)
     cols = []
     for f in schema.fields:
         src = by_lower.get(f.name.lower())
-        value = F.col(src).try_cast(f.dataType) if src else F.lit(None).cast(f.dataType)
+        if src is None:
+            value = F.lit(None).cast(f.dataType)
+        else:
+            value = _safe_cast(F.col(src), types[src], f.dataType)
         cols.append(value.alias(f.name))
     return df.select(*cols)
 
 
+def _safe_cast(c, source_type: str, target: T.DataType):
+    """Cast that yields NULL for values that do not fit.
+
+    Text becomes a date or timestamp only in ISO form; ``try_cast`` would also
+    read a run of digits as a year and fail on it.
+    """
+    if source_type == "string" and isinstance(target, T.DateType):
+        return F.try_to_date(c, "yyyy-MM-dd")
+    if source_type == "string" and isinstance(target, (T.TimestampType, T.TimestampNTZType)):
+        return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast(target)
+    return c.try_cast(target)
+
+
 def missing_required(table: str, columns: list[str] | None = None) -> F.Column:
     """Comma-separated names of required columns that are NULL, or NULL when none is."""
     names = columns or required_columns(table)
