@@ -154,9 +154,11 @@ def sink_append_tables(spark: SparkSession, root: str) -> DataFrame:
     record's rows once.
     """
     target = ParquetTarget(spark, fresh_path(spark, "patent-target"))
-    plan = ImportPlan.prepare(ImportInputs.from_folder(spark, root), target=target)
-    result = plan.run(target, batch_id="batch-1")
-    plan.run(target, batch_id="batch-1")
+    inputs = ImportInputs.from_folder(spark, root)
+    plan = ImportPlan.prepare(inputs, target=target, batch_id="batch-1")
+    result = plan.run(target)
+    retry = ImportPlan.prepare(inputs, target=target, batch_id="batch-1", run_ts=plan.run_ts)
+    retry.run(target)
     return _committed_counts(target, list(result["tables"]))
 
 
@@ -169,11 +171,11 @@ def restart_after_stop(spark: SparkSession, root: str, stop_after: int = 3) -> D
     """
     target = ParquetTarget(spark, fresh_path(spark, "patent-target"))
     inputs = ImportInputs.from_folder(spark, root)
-    first = ImportPlan.prepare(inputs, target=target)
+    first = ImportPlan.prepare(inputs, target=target, batch_id="batch-1")
     try:
-        first.run(target, batch_id="batch-1", stop_after=stop_after)
+        first.run(target, stop_after=stop_after)
     except ImportInterrupted:
         pass
-    retry = ImportPlan.prepare(inputs, target=target, run_ts=first.run_ts)
-    result = retry.run(target, batch_id="batch-1")
+    retry = ImportPlan.prepare(inputs, target=target, run_ts=first.run_ts, batch_id="batch-1")
+    result = retry.run(target)
     return _committed_counts(target, list(result["tables"]))

@@ -56,24 +56,30 @@ class ImportPlan:
     first_author: int
     prefix: str = LABEL_PREFIX
     ranges: int | None = None
+    batch_id: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def prepare(cls, inputs: ImportInputs, run_ts: datetime | None = None,
                 target: ParquetTarget | None = None, author_seed: int | None = None,
                 strict_lookups: bool = False, prefix: str = LABEL_PREFIX,
-                ranges: int | None = None) -> "ImportPlan":
-        """Check the lookups and read both counters once, before any record."""
+                ranges: int | None = None, batch_id: str | None = None) -> "ImportPlan":
+        """Check the lookups and read both counters once, before any record.
+
+        Counters come from the loaded target plus committed batches other
+        than ``batch_id``, so retrying a batch reproduces its own numbers.
+        """
         lookups = Lookups.load(inputs, strict=strict_lookups)
         labels = inputs.loaded_patents.select("label")
         authors = inputs.loaded_authors.select("author_id")
         if target is not None:
-            labels = labels.unionByName(target.committed("patents").select("label"))
-            authors = authors.unionByName(target.committed("authors").select("author_id"))
+            others = F.lit(True) if batch_id is None else (F.col("batch_id") != batch_id)
+            labels = labels.unionByName(target.committed("patents").where(others).select("label"))
+            authors = authors.unionByName(target.committed("authors").where(others).select("author_id"))
         first_label = scalar(max_label(labels, prefix)) + 1
         first_author = author_seed if author_seed is not None else scalar(next_author_id(authors))
         return cls(inputs, lookups, run_ts or default_run_ts(), first_label, first_author,
-                   prefix, ranges)
+                   prefix, ranges, batch_id)
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -165,7 +171,7 @@ class ImportPlan:
     def run(self, target: ParquetTarget, batch_id: str | None = None,
             stop_after: int | None = None) -> dict:
         """Write the batch and the audit outputs; return counts for the caller."""
-        batch_id = batch_id or self.run_ts.strftime("%Y%m%dT%H%M%S")
+        batch_id = batch_id or self.batch_id or self.run_ts.strftime("%Y%m%dT%H%M%S")
         counts = target.write_batch(batch_id, self.tables(), stop_after=stop_after)
         write_csv(self.import_log(), f"{target.root}/import_log")
         write_csv(self.unmatched_codes().orderBy(*POSITION, "copy_no", "position").select("Code"),

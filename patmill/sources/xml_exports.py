@@ -71,6 +71,36 @@ def scan_patent_xml(families: DataFrame) -> DataFrame:
     """
     parsed = families.select("file_name", "family_pos",
                              F.from_xml("xml", FAMILY_XML, XML_OPTIONS).alias("_f"))
+    return patents_of_families(parsed)
+
+
+def read_export_files(spark, paths: list[str]) -> DataFrame:
+    """Patent records of whole export files, ``<Family>`` elements under any root.
+
+    ``file_idx`` is the position of the file in ``paths``. A file is parsed
+    by one task in document order, so the family's position is its row ID
+    minus the smallest row ID of the same file; only one row per file is
+    aggregated and joined back.
+    """
+    from patmill.operators.lookups import bounded_broadcast
+    opts = {**XML_OPTIONS, "rowTag": "Family"}
+    raw = (spark.read.schema(FAMILY_XML).options(**opts).xml(paths)
+           .select(F.col("_metadata.file_path").alias("_path"),
+                   F.monotonically_increasing_id().alias("_rid"),
+                   F.struct("Patent").alias("_f")))
+    firsts = raw.groupBy("_path").agg(F.min("_rid").alias("_first"))
+    index = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "_given string, file_idx int")
+    families = (raw.join(bounded_broadcast(firsts), "_path")
+                .select("_path", (F.col("_rid") - F.col("_first")).alias("family_pos"), "_f"))
+    records = patents_of_families(families.withColumnRenamed("_path", "file_name"))
+    # Paths from the reader are absolute URIs; match them to the caller's list by file name.
+    index = index.select(F.element_at(F.split("_given", "/"), -1).alias("_base"), "file_idx")
+    return (records.join(bounded_broadcast(index), F.element_at(F.split("file_name", "/"), -1) == F.col("_base"))
+            .drop("_base"))
+
+
+def patents_of_families(parsed: DataFrame) -> DataFrame:
+    """Record columns of every ``Patent`` of parsed families (column ``_f``)."""
     p = F.col("_p")
     patents = parsed.select("file_name", "family_pos",
                             F.posexplode(F.col("_f")["Patent"]).alias("patent_pos", "_p"))

@@ -28,8 +28,8 @@ def run_import_stream(spark: SparkSession, inputs: ImportInputs, records: DataFr
         name = f"stream-{batch_id:08d}"
         if target.batches().where(F.col("batch_id") == name).limit(1).count():
             return
-        plan = ImportPlan.prepare(dataclasses.replace(inputs, records=batch), target=target)
-        plan.run(target, batch_id=name)
+        plan = ImportPlan.prepare(dataclasses.replace(inputs, records=batch), target=target, batch_id=name)
+        plan.run(target)
         plan.import_log().withColumn("batch_id", F.lit(name)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
             .parquet(f"{target.root}/import_log_history")
