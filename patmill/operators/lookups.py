@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +20,22 @@ from patmill.functions.keys import fold_key
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when it holds at most ``max_rows`` rows."""
-    n = df.count()
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast join for ``df`` only when it holds at most ``max_rows`` rows.
+
+    ``bound`` may be a cheaper frame with at least as many rows (for example
+    the raw lookup before duplicates are removed); it is counted instead.
+    """
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def is_broadcast_sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       bound: DataFrame | None = None) -> bool:
+    return (bound if bound is not None else df).count() <= max_rows
+
+
 # Optional column holding a lookup row's place in its source file; when two
 # distinct rows share a key, the earlier one is used, as a scan of the file
 # that stops at the first match would.
@@ -125,6 +136,7 @@ class Lookups:
     kind_code_map: DataFrame
     thesaurus_codes: DataFrame
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    raw: dict = field(default_factory=dict, repr=False)
     _sized: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -144,12 +156,21 @@ class Lookups:
                 raise LookupKeyConflict(f"lookup keys conflict in: {names}")
         resolved = {name: first_per_key(name, dedupe_lookup(df)).select(*data_columns(df))
                     for name, df in frames.items()}
-        return cls(**resolved, max_broadcast_rows=max_broadcast_rows)
+        raw = {name: df.select(*data_columns(df)) for name, df in frames.items()}
+        return cls(**resolved, max_broadcast_rows=max_broadcast_rows, raw=raw)
 
     def small(self, name: str) -> DataFrame:
-        """The lookup, with a broadcast hint when its size allows one."""
+        """The lookup, cached and broadcast when its checked size allows it.
+
+        A lookup that passes the size check is small enough to keep in
+        memory, so its dedupe and key resolution run once per run instead of
+        once per join.
+        """
         if name not in self._sized:
-            self._sized[name] = bounded_broadcast(getattr(self, name), self.max_broadcast_rows)
+            df = getattr(self, name)
+            if is_broadcast_sized(df, self.max_broadcast_rows, bound=self.raw.get(name)):
+                df = F.broadcast(df.persist(StorageLevel.MEMORY_AND_DISK))
+            self._sized[name] = df
         return self._sized[name]
 
 

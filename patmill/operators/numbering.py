@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
-from patmill.session import shared_dir
+from patmill.session import stable
 
 LABEL_PREFIX = "PB"
 LABEL_DIGITS = 6
@@ -63,14 +63,13 @@ def running_sums(keys: DataFrame, order: list[str], weights: list[str],
     one place.
     """
     spark = keys.sparkSession
-    shared_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = keys.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*", *[F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long").alias(f"_local_{w}")
                for w in weights])
-    local = local.checkpoint(eager=True)
+    local = stable(local)
     totals = local.groupBy("_range").agg(*[F.sum(w).alias(f"_total_{w}") for w in weights])
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from patmill.operators.numbering import (LABEL_PREFIX, max_label, next_author_id
 from patmill.operators.records import distinct_records, expand_copies
 from patmill.operators.target import conform_all, missing_required, patent_defaults
 from patmill.schemas import required_columns
+from patmill.session import stable
 from patmill.sinks.target import ParquetTarget, write_csv
 from patmill.sources.tables import ImportInputs
 
@@ -102,7 +104,7 @@ class ImportPlan:
         def build():
             accepted = ch.with_party_count(self.validated().where(F.col("reason").isNull()))
             starts = number_accepted(accepted, self.first_label, self.first_author, self.ranges)
-            return accepted.join(starts, POSITION).checkpoint(eager=True)
+            return stable(accepted.join(starts, POSITION))
         return self._memo("numbered", build)
 
     # Target tables -----------------------------------------------------------------
@@ -172,13 +174,18 @@ class ImportPlan:
             stop_after: int | None = None) -> dict:
         """Write the batch and the audit outputs; return counts for the caller."""
         batch_id = batch_id or self.batch_id or self.run_ts.strftime("%Y%m%dT%H%M%S")
-        counts = target.write_batch(batch_id, self.tables(), stop_after=stop_after)
-        write_csv(self.import_log(), f"{target.root}/import_log")
-        write_csv(self.unmatched_codes().orderBy(*POSITION, "copy_no", "position").select("Code"),
-                  f"{target.root}/unmatched_codes")
-        self.diagnostics().write.mode("overwrite").parquet(f"{target.root}/diagnostics")
-        self.summary().write.mode("overwrite").parquet(f"{target.root}/summary")
-        return {"batch_id": batch_id, "tables": counts}
+        # Validation feeds numbering, diagnostics and the summary: compute it once per run.
+        validated = self.validated().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            written = target.write_batch(batch_id, self.tables(), stop_after=stop_after)
+            write_csv(self.import_log(), f"{target.root}/import_log")
+            write_csv(self.unmatched_codes().orderBy(*POSITION, "copy_no", "position").select("Code"),
+                      f"{target.root}/unmatched_codes")
+            self.diagnostics().write.mode("overwrite").parquet(f"{target.root}/diagnostics")
+            self.summary().write.mode("overwrite").parquet(f"{target.root}/summary")
+        finally:
+            validated.unpersist()
+        return {"batch_id": batch_id, "tables": written}
 
 
 def reject_message() -> F.Column:

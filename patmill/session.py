@@ -53,3 +53,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df):
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    The frame is cached while the checkpoint is written (an eager checkpoint
+    otherwise evaluates its input twice) and released afterwards. The result
+    keeps the input's partitioning, so later per-key steps need no shuffle,
+    and a lost executor re-reads the checkpoint instead of recomputing it.
+    """
+    from pyspark import StorageLevel
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

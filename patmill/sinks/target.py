@@ -52,7 +52,7 @@ class ParquetTarget:
         return df.join(bounded_broadcast(self.batches()), "batch_id", "left_semi")
 
     def write_batch(self, batch_id: str, tables: dict[str, DataFrame],
-                    stop_after: int | None = None) -> dict[str, int]:
+                    stop_after: int | None = None) -> list[str]:
         """Write every table's ``batch_id`` partition, parents first, then commit.
 
         ``stop_after`` stops the run after that many tables, before the commit,
@@ -68,13 +68,10 @@ class ParquetTarget:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(self.path(name)))
             written += 1
-        counts = {name: self.spark.read.parquet(self.path(name)).where(F.col("batch_id") == batch_id).count()
-                  for name in tables}
         commit = self.spark.createDataFrame(
-            [(batch_id, datetime.now().replace(microsecond=0), sum(counts.values()))],
-            "batch_id string, committed_at timestamp, rows long")
+            [(batch_id, datetime.now().replace(microsecond=0))], "batch_id string, committed_at timestamp")
         commit.write.mode("append").parquet(self.path(BATCHES))
-        return counts
+        return [name for name in WRITE_ORDER if name in tables]
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -96,7 +96,7 @@ def test_golden_import(spark, scratch):
     ]
     summary = spark.read.parquet(f"{target.root}/summary").collect()[0]
     assert (summary.processed, summary.migrated, summary.failed) == (2, 1, 1)
-    assert result["tables"]["patents"] == 1
+    assert result["tables"][:2] == ["authors", "patents"]
 
 
 def test_second_run_continues_numbering(spark, scratch):
