@@ -3,8 +3,9 @@
 Inputs are numbered records, one row per source position with ``copies``,
 ``label_start`` and ``author_start``, hash-partitioned by source position.
 Children are exploded per position; the only regrouping (per-record
-language numbering and the thesaurus fold) groups by source position, which
-the input partitioning already satisfies, so no shuffle is added. Copies are
+language numbering and the thesaurus fold) groups the exploded child rows by
+source position, so only those small rows move, never the record payload,
+and one record's group is bounded by that record's size. Copies are
 multiplied out last, each copy taking its own label and author IDs.
 """
 
@@ -169,8 +170,8 @@ def fold_terms(candidates) -> F.Column:
 def thesaurus_terms(numbered: DataFrame, lookups: Lookups, prefix: str = LABEL_PREFIX) -> DataFrame:
     """Controlled subject terms of each record copy, numbered by ``term_no``.
 
-    Matched codes are regrouped per source position, which the numbered input
-    is already partitioned by; one record's codes are bounded by its size.
+    Matched codes are regrouped per source position (only the small code rows
+    move); one record's codes are bounded by its size.
     """
     cands = thesaurus_candidates(numbered, lookups, NUMBERING)
     per_record = (cands.groupBy(*POSITION, *NUMBERING)

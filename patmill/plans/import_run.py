@@ -10,9 +10,11 @@ Plan shape, for a cluster reading billions of records:
    and author IDs without gaps (see ``operators.numbering``); the numbers are
    joined back on source position, which the records are already
    partitioned by.
-4. The numbered frame is checkpointed to the shared folder once; all seven
-   tables and the audit outputs derive from it, so every write sees the
-   same numbers even if executors are lost in between.
+4. The numbering keys are checkpointed to the shared folder, so every write
+   sees the same numbers even if executors are lost in between. During a
+   run the validated and numbered records are cached, partitioned by source
+   position, so later steps never shuffle the record payload again; only
+   exploded child rows move when they are regrouped per record.
 """
 
 from __future__ import annotations
@@ -33,7 +35,6 @@ from patmill.operators.numbering import (LABEL_PREFIX, max_label, next_author_id
 from patmill.operators.records import distinct_records, expand_copies
 from patmill.operators.target import conform_all, missing_required, patent_defaults
 from patmill.schemas import required_columns
-from patmill.session import stable
 from patmill.sinks.target import ParquetTarget, write_csv
 from patmill.sources.tables import ImportInputs
 
@@ -100,11 +101,16 @@ class ImportPlan:
         return self._memo("validated", build)
 
     def numbered(self) -> DataFrame:
-        """Accepted positions with ``label_start`` and ``author_start``, checkpointed."""
+        """Accepted positions with ``label_start`` and ``author_start``.
+
+        The numbers come from a checkpointed key frame, so recomputing this
+        join after a lost executor yields the same labels. The join keeps the
+        records' partitioning by source position; only the keys move.
+        """
         def build():
             accepted = ch.with_party_count(self.validated().where(F.col("reason").isNull()))
             starts = number_accepted(accepted, self.first_label, self.first_author, self.ranges)
-            return stable(accepted.join(starts, POSITION))
+            return accepted.join(starts, POSITION)
         return self._memo("numbered", build)
 
     # Target tables -----------------------------------------------------------------
@@ -174,8 +180,11 @@ class ImportPlan:
             stop_after: int | None = None) -> dict:
         """Write the batch and the audit outputs; return counts for the caller."""
         batch_id = batch_id or self.batch_id or self.run_ts.strftime("%Y%m%dT%H%M%S")
-        # Validation feeds numbering, diagnostics and the summary: compute it once per run.
+        # Validation feeds numbering, diagnostics and the summary, and the numbered
+        # records feed seven tables: keep both for the run. Cached frames keep their
+        # partitioning by source position, so the payload is not shuffled again.
         validated = self.validated().persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = self.numbered().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             written = target.write_batch(batch_id, self.tables(), stop_after=stop_after)
             write_csv(self.import_log(), f"{target.root}/import_log")
@@ -184,6 +193,7 @@ class ImportPlan:
             self.diagnostics().write.mode("overwrite").parquet(f"{target.root}/diagnostics")
             self.summary().write.mode("overwrite").parquet(f"{target.root}/summary")
         finally:
+            numbered.unpersist()
             validated.unpersist()
         return {"batch_id": batch_id, "tables": written}
 

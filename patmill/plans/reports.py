@@ -129,3 +129,28 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
     return (_validated(spark, root).where(F.col("reason").isNull())
             .groupBy(F.col("abstract_outcome"), F.col("title_outcome"))
             .agg(F.count(F.lit(1)).alias("patents")))
+
+
+def journal_fallback_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records per (country, kind) that matched only the country's default journal.
+
+    Each group points at a journal key row that is probably missing.
+    """
+    return (_validated(spark, root).where(F.col("reason").isNull() & F.col("used_default"))
+            .groupBy("country_code", "kind_code", "journal_id")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+def kind_code_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records whose stored number would change with the normalised kind code.
+
+    The import stores the raw kind code; this shows, per (country, raw kind,
+    normalised kind), how many stored numbers a switch would rewrite.
+    """
+    inputs = ImportInputs.from_folder(spark, root)
+    lookups = Lookups.load(inputs)
+    rows = enrich.with_kind_code(enrich.validate(inputs.records, lookups), lookups)
+    return (rows.where(F.col("reason").isNull() & F.col("normalized_kind_code").isNotNull()
+                       & (F.col("normalized_kind_code") != F.col("kind_code")))
+            .groupBy("country_code", "kind_code", "normalized_kind_code")
+            .agg(F.count(F.lit(1)).alias("records")))

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once no DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,9 +61,9 @@ def stable(df):
     """Checkpoint ``df`` to the shared folder, computing it only once.
 
     The frame is cached while the checkpoint is written (an eager checkpoint
-    otherwise evaluates its input twice) and released afterwards. The result
-    keeps the input's partitioning, so later per-key steps need no shuffle,
-    and a lost executor re-reads the checkpoint instead of recomputing it.
+    otherwise evaluates its input twice) and released afterwards. A lost
+    executor then re-reads the checkpoint instead of recomputing the frame,
+    so anything derived from sampling (such as range boundaries) stays fixed.
     """
     from pyspark import StorageLevel
     shared_dir(df.sparkSession)
