@@ -94,11 +94,14 @@ def _upper_matches(text: Column, pattern: str) -> Column:
     Spark's ``regexp_replace`` cannot call a function per match, so the text
     is split on the pattern and the upper-cased groups are zipped back in.
     """
-    parts = F.split(text, pattern, -1)
-    groups = F.regexp_extract_all(text, F.lit(pattern), 1)
-    rest = F.zip_with(groups, F.slice(parts, 2, 1 << 30), lambda g, p: F.concat(F.upper(g), p))
-    return F.when(text.isNull(), text).otherwise(
-        F.concat(F.get(parts, 0), F.array_join(rest, "")))
+    def rebuild(t: Column) -> Column:
+        parts = F.split(t, pattern, -1)
+        groups = F.regexp_extract_all(t, F.lit(pattern), 1)
+        rest = F.zip_with(groups, F.slice(parts, 2, 1 << 30), lambda g, p: F.concat(F.upper(g), p))
+        return F.when(t.isNull(), t).otherwise(F.concat(F.get(parts, 0), F.array_join(rest, "")))
+    # Bind the input once: the text is used three times above, and the earlier
+    # rules that produce it must not run three times per upper-casing rule.
+    return F.get(F.transform(F.array(text), rebuild), 0)
 
 
 def normalize_markup(c: Column, rules=MARKUP_RULES) -> Column:
