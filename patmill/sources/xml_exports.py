@@ -44,18 +44,30 @@ PATENT_XML = T.StructType([
 ])
 FAMILY_XML = T.StructType([T.StructField("Patent", T.ArrayType(PATENT_XML))])
 
+# Exports carry raw control characters in text (NUL, other C0 controls, CR),
+# which XML 1.0 parsers reject or rewrite. They are swapped for private-use
+# placeholders (U+F000 + code) before parsing and swapped back in every text
+# value afterwards, so each family parses and text stays exactly as exported.
+RAW_CONTROLS = "".join(chr(c) for c in list(range(0x00, 0x09)) + [0x0B, 0x0C, 0x0D] + list(range(0x0E, 0x20)))
+PLACEHOLDERS = "".join(chr(0xF000 + ord(c)) for c in RAW_CONTROLS)
+
 # Parser options: keep white space around text exactly as exported.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "valueTag": "_VALUE"}
 
 
+def _restore(v: Column) -> Column:
+    """Put the raw control characters back into parsed text."""
+    return F.translate(v, PLACEHOLDERS, RAW_CONTROLS)
+
+
 def _first(arr: Column) -> Column:
     """First repeated element's text; an empty element reads as ``''``."""
-    return F.get(arr, 0)
+    return _restore(F.get(arr, 0))
 
 
 def _text(v: Column) -> Column:
     """Element text; a present element without text is ``''``."""
-    return F.coalesce(v, F.lit(""))
+    return _restore(F.coalesce(v, F.lit("")))
 
 
 def _list(container: Column, tag: str, item) -> Column:
@@ -71,14 +83,19 @@ def scan_patent_xml(families: DataFrame) -> DataFrame:
     ``families`` has ``file_name``, ``family_pos`` and ``xml``. The result has
     the family's source order plus ``patent_pos`` and the record columns.
     """
+    safe = F.translate(F.col("xml"), RAW_CONTROLS, PLACEHOLDERS)
     parsed = families.select("file_name", "family_pos",
-                             F.from_xml("xml", FAMILY_XML, XML_OPTIONS).alias("_f"))
+                             F.from_xml(safe, FAMILY_XML, XML_OPTIONS).alias("_f"))
     return patents_of_families(parsed)
 
 
 def read_export_files(spark, paths: list[str]) -> DataFrame:
     """Patent records of whole export files, ``<Family>`` elements under any root.
 
+    Files are read by Spark's XML reader directly, so they must be
+    well-formed XML 1.0; ``scan_patent_xml`` also accepts raw control
+    characters in text.
+
     ``file_idx`` is the position of the file in ``paths``. A file is parsed
     by one task in document order, so the family's position is its row ID
     minus the smallest row ID of the same file; only one row per file is
@@ -105,17 +122,17 @@ def patents_of_families(parsed: DataFrame) -> DataFrame:
     p = F.col("_p")
     patents = parsed.select("file_name", "family_pos",
                             F.posexplode(F.col("_f")["Patent"]).alias("patent_pos", "_p"))
-    lang_text = lambda x: F.struct(x["_lang"].alias("lang"), _text(x["_VALUE"]).alias("text"))
+    lang_text = lambda x: F.struct(_restore(x["_lang"]).alias("lang"), _text(x["_VALUE"]).alias("text"))
     party = lambda x: F.struct(_first(x["Name"]).alias("name"), _first(x["Address"]).alias("address"))
     return patents.select(
         "file_name", "family_pos", F.col("patent_pos").cast("int").alias("patent_pos"),
-        p["_pn"].alias("pn"),
+        _restore(p["_pn"]).alias("pn"),
         _first(p["CountryCode"]).alias("country_code"),
         _first(p["KindCode"]).alias("kind_code"),
         _first(p["PublicationDate"]).alias("publication_date"),
         _list(p["Titles"], "Title", lang_text).alias("titles"),
         _list(p["Abstracts"], "Abstract", lang_text).alias("abstracts"),
-        _list(p["Descriptions"], "Description", lambda x: x["_lang"]).alias("description_langs"),
+        _list(p["Descriptions"], "Description", lambda x: _restore(x["_lang"])).alias("description_langs"),
         _list(p["Priorities"], "Priority",
               lambda x: F.struct(_first(x["Number"]).alias("number"), _first(x["Date"]).alias("date")))
         .alias("priorities"),

@@ -101,7 +101,8 @@ def test_xml_round_trip(spark):
         record(family_pos=1, pn=None, country=None, kind=None, date=None, titles=None, abstracts=None,
                descriptions=None, priorities=None, assignees=None, inventors=None, ipcs=None, cpcs=None),
         record(family_pos=2, descriptions=(), priorities=(("P9", None), (None, "20200101")),
-               titles=(("kr", "곙괍걺 éè"), ("en", "line\nbreak\ttab"))),
+               titles=(("kr", "곙괍걺 éè"), ("en", "line\nbreak\ttab")),
+               abstracts=(("en", "raw\x00nul\x01 and\r\ncr \u0085 kept"),)),
     ]
     families = {}
     for r in rows:
