@@ -56,8 +56,13 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "valu
 
 
 def _restore(v: Column) -> Column:
-    """Put the raw control characters back into parsed text."""
-    return F.translate(v, PLACEHOLDERS, RAW_CONTROLS)
+    """Put the raw control characters back into parsed text.
+
+    ``translate`` reads NUL in its replacement as "delete", so NUL's
+    placeholder is mapped back by a plain replace.
+    """
+    others = F.translate(v, PLACEHOLDERS[1:], RAW_CONTROLS[1:])
+    return F.replace(others, F.lit(PLACEHOLDERS[0]), F.lit(RAW_CONTROLS[0]))
 
 
 def _first(arr: Column) -> Column:
