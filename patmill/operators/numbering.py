@@ -54,9 +54,10 @@ def label_text(number: Column, prefix: str = LABEL_PREFIX, digits: int = LABEL_D
     return F.concat(F.lit(prefix), F.when(F.length(s) < digits, F.lpad(s, digits, "0")).otherwise(s))
 
 
-def running_sums(keys: DataFrame, order: list[str], weights: list[str],
-                 ranges: int | None = None) -> DataFrame:
-    """Adds ``<w>_before`` per weight: its sum over all rows earlier in ``order``.
+def running_before(keys: DataFrame, order: list[str], values: dict[str, str],
+                   ranges: int | None = None) -> DataFrame:
+    """Adds ``<v>_before`` per value: its ``"sum"`` or ``"max"`` over all rows
+    earlier in ``order`` (0 for a sum with nothing before, NULL for a max).
 
     ``order`` must be unique per row. Work is spread over ``ranges`` tasks
     (default: the shuffle partition count); only the per-range totals meet in
@@ -64,22 +65,31 @@ def running_sums(keys: DataFrame, order: list[str], weights: list[str],
     """
     spark = keys.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    agg = {"sum": F.sum, "max": F.max}
     ranged = keys.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select(
-        "*", *[F.coalesce(F.sum(w).over(before), F.lit(0)).cast("long").alias(f"_local_{w}")
-               for w in weights])
+    local = ranged.select("*", *[agg[how](v).over(before).alias(f"_local_{v}") for v, how in values.items()])
     local = stable(local)
-    totals = local.groupBy("_range").agg(*[F.sum(w).alias(f"_total_{w}") for w in weights])
+    totals = local.groupBy("_range").agg(*[agg[how](v).alias(f"_total_{v}") for v, how in values.items()])
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_range", *[F.coalesce(F.sum(f"_total_{w}").over(earlier), F.lit(0)).cast("long")
-                    .alias(f"_offset_{w}") for w in weights])
+        "_range", *[agg[how](f"_total_{v}").over(earlier).alias(f"_offset_{v}") for v, how in values.items()])
+
+    def combine(v: str, how: str) -> Column:
+        off, loc = F.col(f"_offset_{v}"), F.col(f"_local_{v}")
+        if how == "sum":
+            return (F.coalesce(off, F.lit(0)) + F.coalesce(loc, F.lit(0))).cast("long")
+        return F.greatest(off, loc)
+
     # ``offsets`` has one row per range: its size is bounded by ``n``.
     joined = local.join(F.broadcast(offsets), "_range")
-    return joined.select(*keys.columns,
-                         *[(F.col(f"_offset_{w}") + F.col(f"_local_{w}")).alias(f"{w}_before")
-                           for w in weights])
+    return joined.select(*keys.columns, *[combine(v, how).alias(f"{v}_before") for v, how in values.items()])
+
+
+def running_sums(keys: DataFrame, order: list[str], weights: list[str],
+                 ranges: int | None = None) -> DataFrame:
+    """Adds ``<w>_before`` per weight: its sum over all rows earlier in ``order``."""
+    return running_before(keys, order, {w: "sum" for w in weights}, ranges)
 
 
 def number_accepted(accepted: DataFrame, first_label: int, first_author: int,

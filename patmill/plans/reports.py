@@ -7,13 +7,14 @@ arrives at its final task as one row per map task, not one per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmill.functions.fields import patent_number
 from patmill.functions.keys import POSITION
 from patmill.operators import enrich
 from patmill.operators.lookups import Lookups
+from patmill.operators.numbering import running_before
 from patmill.operators.records import copy_counts
 from patmill.sources.tables import ImportInputs, read_table
 
@@ -53,16 +54,17 @@ def export_file_summary(spark: SparkSession, root: str) -> DataFrame:
 def late_export_files(spark: SparkSession, root: str) -> DataFrame:
     """Files exported earlier than some file before them in file order.
 
-    Only one row per file meets in the running-maximum window, so its size is
-    the number of files, not of records.
+    Records shrink to one row per file first; the latest export time of all
+    earlier files is a running maximum over range partitions of those rows,
+    so no single task sees every file.
     """
     files = (read_table(spark, root, "patent_records")
              .groupBy("file_idx").agg(F.min("exported_at").cast("timestamp").alias("exported_at")))
-    earlier = Window.orderBy("file_idx").rowsBetween(Window.unboundedPreceding, -1)
-    seen = files.withColumn("_latest", F.max("exported_at").over(earlier))
-    return (seen.where(F.col("exported_at") < F.col("_latest"))
+    seen = running_before(files, ["file_idx"], {"exported_at": "max"})
+    return (seen.where(F.col("exported_at") < F.col("exported_at_before"))
             .select("file_idx", "exported_at",
-                    (F.unix_timestamp("_latest") - F.unix_timestamp("exported_at")).alias("lag_seconds")))
+                    (F.unix_timestamp("exported_at_before") - F.unix_timestamp("exported_at"))
+                    .alias("lag_seconds")))
 
 
 def drop_repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ elements are ignored because they are not in the schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,20 +101,25 @@ def read_export_files(spark, paths: list[str]) -> DataFrame:
     well-formed XML 1.0; ``scan_patent_xml`` also accepts raw control
     characters in text.
 
-    ``file_idx`` is the position of the file in ``paths``. A file is parsed
-    by one task in document order, so the family's position is its row ID
-    minus the smallest row ID of the same file; only one row per file is
-    aggregated and joined back.
+    ``file_idx`` is the position of the file in ``paths``. A large file is
+    split over several tasks; each split is read in document order, so a
+    family's position is its row ID minus the split's smallest row ID, plus
+    the families of the file's earlier splits (by byte offset). Only one row
+    per split is aggregated and joined back.
     """
     opts = {**XML_OPTIONS, "rowTag": "Family"}
     raw = (spark.read.schema(FAMILY_XML).options(**opts).xml(paths)
            .select(F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_rid"),
                    F.struct("Patent").alias("_f")))
-    firsts = raw.groupBy("_path").agg(F.min("_rid").alias("_first"))
+    splits = raw.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_path", "_block", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     index = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "_given string, file_idx int")
-    families = (raw.join(bounded_broadcast(firsts), "_path")
-                .select("_path", (F.col("_rid") - F.col("_first")).alias("family_pos"), "_f"))
+    families = (raw.join(bounded_broadcast(splits), ["_path", "_block"])
+                .select("_path", (F.col("_rid") - F.col("_first") + F.col("_before")).alias("family_pos"), "_f"))
     records = patents_of_families(families.withColumnRenamed("_path", "file_name"))
     # Paths from the reader are absolute URIs; match them to the caller's list by file name.
     index = index.select(F.element_at(F.split("_given", "/"), -1).alias("_base"), "file_idx")

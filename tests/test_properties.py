@@ -5,7 +5,7 @@ from xml.sax.saxutils import escape, quoteattr
 from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
-from patmill.operators.numbering import running_sums
+from patmill.operators.numbering import running_before, running_sums
 from patmill.operators.records import expand_copies
 from patmill.plans.import_run import ImportPlan
 from patmill.sources.tables import ImportInputs
@@ -25,6 +25,21 @@ def test_running_sums_match_a_global_ranking(spark):
         assert got == expected
 
 
+def test_running_max_matches_a_brute_force_scan(spark):
+    # Values repeat and some are NULL; the first row has nothing before it.
+    rows = [(i, None if i % 11 == 3 else (i * 37) % 101) for i in range(400)]
+    keys = spark.createDataFrame(rows, "k int, v int")
+    expected = {}
+    best = None
+    for k, v in rows:
+        expected[k] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    for ranges in (1, 4, 9):
+        got = {r.k: r.v_before for r in running_before(keys, ["k"], {"v": "max"}, ranges).collect()}
+        assert got == expected
+
+
 def test_hot_copy_groups_are_split_but_whole(spark):
     df = spark.createDataFrame([(0, 0, 0, 1), (0, 1, 0, 2500), (0, 2, 0, 7)],
                                "file_idx int, family_pos long, patent_pos int, copies long")
