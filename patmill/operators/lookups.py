@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patmill.functions.keys import fold_key
+from patmill.session import stable
 
 # Largest lookup, in rows, that is shipped to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -160,16 +160,18 @@ class Lookups:
         return cls(**resolved, max_broadcast_rows=max_broadcast_rows, raw=raw)
 
     def small(self, name: str) -> DataFrame:
-        """The lookup, cached and broadcast when its checked size allows it.
+        """The lookup, checkpointed and broadcast when its checked size allows it.
 
-        A lookup that passes the size check is small enough to keep in
-        memory, so its dedupe and key resolution run once per run instead of
-        once per join.
+        A lookup that passes the size check is small, so it is resolved once
+        per run and written to the shared folder. Every plan that joins it
+        then holds one small leaf instead of the lookup's whole lineage, which
+        keeps analysis of the record plans cheap, and a lost executor re-reads
+        it instead of resolving it again.
         """
         if name not in self._sized:
             df = getattr(self, name)
             if is_broadcast_sized(df, self.max_broadcast_rows, bound=self.raw.get(name)):
-                df = F.broadcast(df.persist(StorageLevel.MEMORY_AND_DISK))
+                df = F.broadcast(stable(df))
             self._sized[name] = df
         return self._sized[name]
 
