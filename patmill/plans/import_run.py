@@ -66,13 +66,16 @@ class ImportPlan:
     def prepare(cls, inputs: ImportInputs, run_ts: datetime | None = None,
                 target: ParquetTarget | None = None, author_seed: int | None = None,
                 strict_lookups: bool = False, prefix: str = LABEL_PREFIX,
-                ranges: int | None = None, batch_id: str | None = None) -> "ImportPlan":
+                ranges: int | None = None, batch_id: str | None = None,
+                lookups: Lookups | None = None) -> "ImportPlan":
         """Check the lookups and read both counters once, before any record.
 
         Counters come from the loaded target plus committed batches other
         than ``batch_id``, so retrying a batch reproduces its own numbers.
+        ``lookups`` already loaded from ``inputs`` (for example once for a
+        whole stream) are reused instead of being loaded again.
         """
-        lookups = Lookups.load(inputs, strict=strict_lookups)
+        lookups = lookups or Lookups.load(inputs, strict=strict_lookups)
         labels = inputs.loaded_patents.select("label")
         authors = inputs.loaded_authors.select("author_id")
         if target is not None:

@@ -14,6 +14,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patmill.operators.lookups import Lookups
 from patmill.plans.import_run import ImportPlan
 from patmill.session import fresh_path
 from patmill.sinks.target import ParquetTarget
@@ -23,12 +24,19 @@ from patmill.streaming.reject_counts import stream_records
 
 def run_import_stream(spark: SparkSession, inputs: ImportInputs, records: DataFrame,
                       target: ParquetTarget, checkpoint: str) -> None:
-    """Import every available micro-batch into ``target``, then stop."""
+    """Import every available micro-batch into ``target``, then stop.
+
+    The lookups are checked and resolved once for the whole stream; each
+    micro-batch only reads the two counters from the committed target.
+    """
+    lookups = Lookups.load(inputs)
+
     def import_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id:08d}"
         if target.batches().where(F.col("batch_id") == name).limit(1).count():
             return
-        plan = ImportPlan.prepare(dataclasses.replace(inputs, records=batch), target=target, batch_id=name)
+        plan = ImportPlan.prepare(dataclasses.replace(inputs, records=batch), target=target,
+                                  batch_id=name, lookups=lookups)
         plan.run(target)
         plan.import_log().withColumn("batch_id", F.lit(name)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \

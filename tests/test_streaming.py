@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from patmill.operators.lookups import Lookups
+from patmill.plans.import_run import ImportPlan
 from patmill.plans.reports import reject_reason_counts
 from patmill.sinks.target import ParquetTarget
 from patmill.sources.tables import ImportInputs
@@ -50,3 +51,29 @@ def test_stream_import_numbers_across_batches(spark, data_dir, scratch):
     accepted = [r for r in reject_reason_counts(spark, root).collect() if r.reason == "ACCEPTED"][0].records
     assert len(labels) == accepted
     assert labels == list(range(labels[0], labels[0] + len(labels)))
+
+
+def test_stream_import_over_many_files_matches_one_batch(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    inputs = ImportInputs.from_folder(spark, root)
+    target = ParquetTarget(spark, f"{scratch}/target")
+    landing = f"{scratch}/landing"
+    files = sorted(r.file_idx for r in inputs.records.select("file_idx").distinct().collect())
+    _land(spark, inputs.records, landing, files[0])
+
+    def drain():
+        stream = (spark.readStream.schema(inputs.records.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(landing))
+        run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint")
+
+    drain()
+    for f in files[1:]:
+        _land(spark, inputs.records, landing, f)
+    drain()
+    drain()  # a restart with nothing new must not import anything twice
+    assert target.batches().count() == len(files)
+    patents = target.committed("patents").select("label", "patent_number").collect()
+    numbers = sorted(int(r.label[2:]) for r in patents)
+    assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+    once = ImportPlan.prepare(inputs).patents().select("patent_number").collect()
+    assert sorted(r.patent_number for r in patents) == sorted(r.patent_number for r in once)
