@@ -20,6 +20,10 @@ from patmill.sinks.target import ImportInterrupted, ParquetTarget
 from patmill.sources.tables import ImportInputs
 
 
+# Columns of the import log file, read back as text.
+LOG_SCHEMA = "Label string, PublicationNumber string"
+
+
 def plan_for(spark: SparkSession, root: str, run_ts: datetime | None = None) -> ImportPlan:
     return ImportPlan.prepare(ImportInputs.from_folder(spark, root), run_ts=run_ts)
 
@@ -31,9 +35,17 @@ def assign_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patents_table(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
-    """The patents target table: one enriched row per accepted record."""
-    plan = plan_for(spark, root, run_ts)
-    return plan.tables()["patents"]
+    """The patents target table: one enriched row per accepted record.
+
+    The rows are appended as one committed batch of the patents table in a
+    new target folder under the shared folder, and the committed rows are
+    returned as read back from it.
+    """
+    target = ParquetTarget(spark, fresh_path(spark, "patent-target"))
+    plan = ImportPlan.prepare(ImportInputs.from_folder(spark, root), run_ts=run_ts, target=target)
+    batch_id = plan.run_ts.strftime("%Y%m%dT%H%M%S")
+    target.write_batch(batch_id, {"patents": plan.tables()["patents"]})
+    return target.committed("patents").drop("batch_id")
 
 
 def patent_parties(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +93,16 @@ def thesaurus_terms(spark: SparkSession, root: str, run_ts: datetime | None = No
         "label", "term_no", "thesaurus_id", "inserted_date")
 
 
-def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
-    """Classification code occurrences of accepted records without a thesaurus row."""
-    return plan_for(spark, root).unmatched_codes().select("label", "position", "Code")
+def unmatched_codes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classification code occurrences of accepted records without a thesaurus row.
+
+    The one-column ``Code`` file replaces any earlier one at ``out`` (a new
+    folder under the shared folder by default); the occurrences are
+    returned with their label and position.
+    """
+    plan = plan_for(spark, root)
+    plan.write_unmatched_codes(out or fresh_path(spark, "unmatched_codes"))
+    return plan.unmatched_codes().select("label", "position", "Code")
 
 
 def entry_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -102,9 +121,16 @@ def enforce_not_null(spark: SparkSession, root: str) -> DataFrame:
     return split_incomplete(patents, "patents")[1].select("label", "missing")
 
 
-def import_log(spark: SparkSession, root: str) -> DataFrame:
-    """Label and publication number of every imported record, in label order."""
-    return plan_for(spark, root).import_log()
+def import_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Label and publication number of every imported record, as written.
+
+    The headed CSV, in label order, replaces any earlier log at ``out`` (a
+    new folder under the shared folder by default); the written file is
+    returned.
+    """
+    path = out or fresh_path(spark, "import_log")
+    plan_for(spark, root).write_import_log(path)
+    return spark.read.schema(LOG_SCHEMA).option("header", True).csv(path)
 
 
 def diagnostics_report(spark: SparkSession, root: str) -> DataFrame:

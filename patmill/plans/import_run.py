@@ -165,6 +165,14 @@ class ImportPlan:
                                       F.col("patent_number").alias("PublicationNumber"))
                 .orderBy("label_no").drop("label_no"))
 
+    def write_import_log(self, path: str) -> None:
+        """Replace the import log at ``path``: headed CSV, lines in label order."""
+        write_csv(self.import_log(), path)
+
+    def write_unmatched_codes(self, path: str) -> None:
+        """Replace the unmatched codes file at ``path``: one ``Code`` per occurrence, in source order."""
+        write_csv(self.unmatched_codes().orderBy(*POSITION, "copy_no", "position").select("Code"), path)
+
     def summary(self) -> DataFrame:
         """Processed, migrated and failed record counts (copies included)."""
         v = self.validated()
@@ -190,9 +198,8 @@ class ImportPlan:
         numbered = self.numbered().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             written = target.write_batch(batch_id, self.tables(), stop_after=stop_after)
-            write_csv(self.import_log(), f"{target.root}/import_log")
-            write_csv(self.unmatched_codes().orderBy(*POSITION, "copy_no", "position").select("Code"),
-                      f"{target.root}/unmatched_codes")
+            self.write_import_log(f"{target.root}/import_log")
+            self.write_unmatched_codes(f"{target.root}/unmatched_codes")
             self.diagnostics().write.mode("overwrite").parquet(f"{target.root}/diagnostics")
             self.summary().write.mode("overwrite").parquet(f"{target.root}/summary")
         finally:

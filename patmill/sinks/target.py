@@ -75,5 +75,12 @@ class ParquetTarget:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV that replaces any earlier file at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Headed CSV that replaces any earlier file at ``path``.
+
+    Values are written exactly: Spark's CSV writer trims leading and
+    trailing white space unless told not to, which would change stored
+    numbers such as ``" A1"`` and raw codes with spaces.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
