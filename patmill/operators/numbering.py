@@ -1,4 +1,4 @@
-"""Gap-free numbering of accepted records and of party occurrences.
+"""Gap-free numbering of accepted records and other values over a global order.
 
 A global ``row_number`` would pull every record into one task. Instead the
 key-only frame (source position plus weights) is range-partitioned on the
@@ -86,6 +86,32 @@ def running_before(keys: DataFrame, order: list[str], values: dict[str, str],
     return joined.select(*keys.columns, *[combine(v, how).alias(f"{v}_before") for v, how in values.items()])
 
 
+def previous_row(df: DataFrame, order: list[str], carry: list[str],
+                 ranges: int | None = None) -> DataFrame:
+    """Adds ``prev``: a struct of ``carry`` from the row just before in ``order``
+    (NULL for the first row).
+
+    ``order`` must be unique per row. Rows are range-partitioned on ``order``,
+    so a key shared by a third of all rows still spreads over many tasks;
+    each range's first row takes the last row of the nearest earlier range
+    from a table of one row per range.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w = Window.partitionBy("_range").orderBy(*order)
+    local = (df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+             .select("*", F.lag(F.struct(*carry)).over(w).alias("_lag"),
+                     (F.row_number().over(w) == 1).alias("_first")))
+    local = stable(local)
+    lasts = local.groupBy("_range").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select("_range", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    # ``carried`` has one row per range: its size is bounded by ``n``.
+    joined = local.join(F.broadcast(carried), "_range")
+    return joined.select(*df.columns, F.when(F.col("_first"), F.col("_carried"))
+                         .otherwise(F.col("_lag")).alias("prev"))
+
+
 def running_sums(keys: DataFrame, order: list[str], weights: list[str],
                  ranges: int | None = None) -> DataFrame:
     """Adds ``<w>_before`` per weight: its sum over all rows earlier in ``order``."""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from patmill.functions.fields import patent_number
 from patmill.functions.keys import POSITION
 from patmill.operators import enrich
-from patmill.operators.lookups import Lookups
-from patmill.operators.numbering import running_before
+from patmill.operators.lookups import Lookups, bounded_broadcast
+from patmill.operators.numbering import previous_row, running_before
 from patmill.operators.records import copy_counts
 from patmill.sources.tables import ImportInputs, read_table
 
@@ -156,3 +156,44 @@ def kind_code_changes(spark: SparkSession, root: str) -> DataFrame:
                        & (F.col("normalized_kind_code") != F.col("kind_code")))
             .groupBy("country_code", "kind_code", "normalized_kind_code")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+# Stored text fields compared between versions of a re-exported patent.
+STORED_FIELDS = {"title": ["english_title", "foreign_title"], "abstract": ["abstract"],
+                 "priority": ["patent_priority"]}
+
+
+def reimported_patent_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Later versions of re-exported publication numbers, with the stored fields that changed.
+
+    A version is a distinct source position of a non-empty ``pn``; versions
+    of one number are ordered by export time, then source position. Each
+    later version is compared with the version just before it on the stored
+    title (English and foreign), abstract and priority, as the import would
+    select them. The predecessor comes from a range-partitioned pass over the
+    keys, so one number exported very often never lands in one task, and
+    only versions that take part in a pair are validated and joined.
+    """
+    inputs = ImportInputs.from_folder(spark, root)
+    records = inputs.records.where(F.col("pn").isNotNull() & (F.col("pn") != ""))
+    keys = records.select("pn", F.col("exported_at").cast("timestamp").alias("exported_at"), *POSITION).distinct()
+    order = ["pn", "exported_at", *POSITION]
+    pairs = (previous_row(keys, order, order).where(F.col("prev")["pn"] == F.col("pn"))
+             .select("pn", *POSITION, "exported_at",
+                     *[F.col("prev")[c].alias(f"previous_{c}") for c in [*POSITION, "exported_at"]]))
+    involved = (pairs.select(*POSITION)
+                .unionByName(pairs.select(*[F.col(f"previous_{c}").alias(c) for c in POSITION]))
+                .distinct())
+    fields = [f for group in STORED_FIELDS.values() for f in group]
+    stored = (enrich.validate(records.join(bounded_broadcast(involved), POSITION, "left_semi"),
+                              Lookups.load(inputs))
+              .select(*POSITION, *fields).dropDuplicates(POSITION))
+    now = stored.select(*POSITION, *[F.col(f).alias(f"_now_{f}") for f in fields])
+    before = stored.select(*[F.col(c).alias(f"previous_{c}") for c in POSITION],
+                           *[F.col(f).alias(f"_was_{f}") for f in fields])
+    compared = pairs.join(now, POSITION).join(before, [f"previous_{c}" for c in POSITION])
+    changed = {name: ~F.expr(" AND ".join(f"_now_{f} <=> _was_{f}" for f in group))
+               for name, group in STORED_FIELDS.items()}
+    return compared.select("pn", *POSITION, "exported_at", *[f"previous_{c}" for c in POSITION],
+                           "previous_exported_at",
+                           *[cond.alias(f"{name}_changed") for name, cond in changed.items()])

@@ -5,7 +5,7 @@ from xml.sax.saxutils import escape, quoteattr
 from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
-from patmill.operators.numbering import running_before, running_sums
+from patmill.operators.numbering import previous_row, running_before, running_sums
 from patmill.operators.records import expand_copies
 from patmill.plans.import_run import ImportPlan
 from patmill.sources.tables import ImportInputs
@@ -40,6 +40,18 @@ def test_running_max_matches_a_brute_force_scan(spark):
         assert got == expected
 
 
+def test_previous_row_matches_a_sorted_scan_with_a_hot_key(spark):
+    # One key holds most rows, so it spans several ranges.
+    rows = [("hot" if i % 4 else f"k{i % 13}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "key string, n int")
+    ordered = sorted(rows)
+    expected = {r: (None if i == 0 else ordered[i - 1]) for i, r in enumerate(ordered)}
+    for ranges in (1, 5, 11):
+        got = {(r.key, r.n): (None if r.prev is None else (r.prev.key, r.prev.n))
+               for r in previous_row(df, ["key", "n"], ["key", "n"], ranges).collect()}
+        assert got == expected
+
+
 def test_hot_copy_groups_are_split_but_whole(spark):
     df = spark.createDataFrame([(0, 0, 0, 1), (0, 1, 0, 2500), (0, 2, 0, 7)],
                                "file_idx int, family_pos long, patent_pos int, copies long")
