@@ -51,6 +51,14 @@ FAMILY_XML = T.StructType([T.StructField("Patent", T.ArrayType(PATENT_XML))])
 RAW_CONTROLS = "".join(chr(c) for c in list(range(0x00, 0x09)) + [0x0B, 0x0C, 0x0D] + list(range(0x0E, 0x20)))
 PLACEHOLDERS = "".join(chr(0xF000 + ord(c)) for c in RAW_CONTROLS)
 
+# The parser drops text made only of white space. Before parsing, such text
+# of an element whose text is read gets this private-use mark in front, and
+# restoring deletes the mark again, so the white space is kept exactly.
+BLANK_MARK = "\uf8ff"
+TEXT_ELEMENTS = ["Title", "Abstract", "Description", "CountryCode", "KindCode", "PublicationDate",
+                 "Number", "Date", "Name", "Address", "IPC", "CPC"]
+_BLANK_TEXT = (r"(<(" + "|".join(TEXT_ELEMENTS) + r")(\s[^<>]*[^<>/])?>)(\s+</\2\s*>)")
+
 # Parser options: keep white space around text exactly as exported.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "valueTag": "_VALUE"}
 
@@ -59,9 +67,10 @@ def _restore(v: Column) -> Column:
     """Put the raw control characters back into parsed text.
 
     ``translate`` reads NUL in its replacement as "delete", so NUL's
-    placeholder is mapped back by a plain replace.
+    placeholder is mapped back by a plain replace; the blank mark has no
+    counterpart and is deleted.
     """
-    others = F.translate(v, PLACEHOLDERS[1:], RAW_CONTROLS[1:])
+    others = F.translate(v, PLACEHOLDERS[1:] + BLANK_MARK, RAW_CONTROLS[1:])
     return F.replace(others, F.lit(PLACEHOLDERS[0]), F.lit(RAW_CONTROLS[0]))
 
 
@@ -88,7 +97,8 @@ def scan_patent_xml(families: DataFrame) -> DataFrame:
     ``families`` has ``file_name``, ``family_pos`` and ``xml``. The result has
     the family's source order plus ``patent_pos`` and the record columns.
     """
-    safe = F.translate(F.col("xml"), RAW_CONTROLS, PLACEHOLDERS)
+    safe = F.regexp_replace(F.translate(F.col("xml"), RAW_CONTROLS, PLACEHOLDERS),
+                            _BLANK_TEXT, "$1" + BLANK_MARK + "$4")
     parsed = families.select("file_name", "family_pos",
                              F.from_xml(safe, FAMILY_XML, XML_OPTIONS).alias("_f"))
     return patents_of_families(parsed)

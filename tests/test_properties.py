@@ -130,6 +130,8 @@ def test_xml_round_trip(spark):
         record(family_pos=2, descriptions=(), priorities=(("P9", None), (None, "20200101")),
                titles=(("kr", "곙괍걺 éè"), ("en", "line\nbreak\ttab")),
                abstracts=(("en", "raw\x00nul\x01 and\r\ncr \u0085 kept"),)),
+        record(family_pos=3, titles=(("en", "   "), ("fr", "\n\t ")), abstracts=(("en", " "),),
+               assignees=(("Acme", "  "),), inventors=((" ", "\n"),), ipcs=(" ",), cpcs=("C1", "\t")),
     ]
     families = {}
     for r in rows:
