@@ -63,14 +63,14 @@ def addresses(party_rows: DataFrame) -> DataFrame:
     return party_rows.where(~is_blank(F.col("address"))).select("author_id", "address")
 
 
-def _lang_items(df: DataFrame) -> DataFrame:
+def _lang_items(df: DataFrame, extra: list[str] = NUMBERING) -> DataFrame:
     items = F.concat(
         F.transform(F.coalesce(F.col("abstracts"), F.array()), lambda x, i: F.struct(
             F.lit("u").alias("summary_source"), (i + 1).alias("position"), x["lang"].alias("lang"))),
         F.transform(F.coalesce(F.col("description_langs"), F.array().cast("array<string>")),
                     lambda x, i: F.struct(F.lit("o").alias("summary_source"), (i + 1).alias("position"),
                                           x.alias("lang"))))
-    return df.select(*POSITION, *NUMBERING, F.inline(items))
+    return df.select(*POSITION, *extra, F.inline(items))
 
 
 def _language_lookup(lookups: Lookups) -> DataFrame:
@@ -104,6 +104,19 @@ def unknown_languages(numbered: DataFrame, lookups: Lookups, prefix: str = LABEL
                       F.col("position").cast("int").alias("position"), "lang")
 
 
+def unknown_language_copies(records: DataFrame, lookups: Lookups, extra: list[str]) -> DataFrame:
+    """Unknown abstract and description languages of each record copy, without labels.
+
+    ``records`` has one row per source position with ``copies``; ``extra``
+    columns are carried along, so no join back to the records is needed.
+    """
+    items = _lang_items(records, ["copies", *extra]).where(F.coalesce(F.col("lang") != "mt", F.lit(True)))
+    lk = _language_lookup(lookups).select("_lg_key")
+    unknown = items.join(lk, fold_key("lang") == F.col("_lg_key"), "left_anti")
+    return expand_copies(unknown).select(*POSITION, "copy_no", *extra, "summary_source",
+                                         F.col("position").cast("int").alias("position"), "lang")
+
+
 def code_items(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """IPC then CPC codes with ``code_type``, ``position`` within type and ``joint_position``."""
     ipcs = F.coalesce(F.col("ipcs"), F.array().cast("array<string>"))

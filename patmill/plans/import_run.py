@@ -182,8 +182,15 @@ class ImportPlan:
             "processed", "migrated", (F.col("processed") - F.col("migrated")).alias("failed"))
 
     def diagnostics(self) -> DataFrame:
-        """Logged rejects, no-party warnings and unknown-language warnings, one line each."""
-        return diagnostics_lines(self.validated(), self.unknown_languages())
+        """Logged rejects, no-party warnings and unknown-language warnings, one line each.
+
+        Warnings need no labels, so they come from the validated records
+        directly and the report never waits for numbering.
+        """
+        v = self.validated()
+        langs = ch.unknown_language_copies(v.where(F.col("reason").isNull()), self.lookups,
+                                           ["pn", "country_code", "kind_code"])
+        return diagnostics_lines(v, langs)
 
     # Running -----------------------------------------------------------------------
 
@@ -234,7 +241,8 @@ def diagnostic_line(message: F.Column) -> F.Column:
 
 def diagnostics_lines(validated: DataFrame, unknown_langs: DataFrame | None) -> DataFrame:
     """Diagnostics of a run from validated positions (with ``copies``) and the
-    unknown languages of accepted record copies."""
+    unknown languages of accepted record copies (with ``pn``, ``country_code``
+    and ``kind_code``)."""
     cols = [*POSITION, "severity", "reason", "line"]
     rejects = (expand_copies(validated.where(F.col("logged")))
                .select(*POSITION, F.lit("reject").alias("severity"), "reason",
@@ -246,8 +254,7 @@ def diagnostics_lines(validated: DataFrame, unknown_langs: DataFrame | None) ->
                 diagnostic_line(F.lit("No assignees or inventors found")).alias("line")))
     out = rejects.select(*cols).unionByName(no_parties.select(*cols))
     if unknown_langs is not None:
-        records = validated.select(*POSITION, "pn", "country_code", "kind_code")
-        langs = (unknown_langs.join(records, POSITION)
+        langs = (unknown_langs
                  .select(*POSITION, F.lit("warning").alias("severity"),
                          F.lit("UNKNOWN_LANGUAGE").alias("reason"),
                          diagnostic_line(F.concat(F.lit("language code "), F.coalesce(F.col("lang"), F.lit("")),
