@@ -51,6 +51,25 @@ class ParquetTarget:
                 "batch_id", F.lit(None).cast("string"))
         return df.join(bounded_broadcast(self.batches()), "batch_id", "left_semi")
 
+    def history(self) -> DataFrame:
+        """Per committed batch and target table: ``batch_id``, ``committed_at``, ``table``, ``rows``.
+
+        Counts group on the ``batch_id`` partition column only, so no row
+        payload is read; a batch that wrote no rows to a table shows 0.
+        """
+        commits = (self.spark.read.parquet(self.path(BATCHES))
+                   .groupBy("batch_id").agg(F.min("committed_at").alias("committed_at")))
+        counts = None
+        for name in WRITE_ORDER:
+            part = self.committed(name).groupBy("batch_id").agg(
+                F.count(F.lit(1)).alias("rows")).select("batch_id", F.lit(name).alias("table"), "rows")
+            counts = part if counts is None else counts.unionByName(part)
+        per_table = commits.select("batch_id", "committed_at",
+                                   F.explode(F.array(*[F.lit(t) for t in WRITE_ORDER])).alias("table"))
+        return (per_table.join(counts, ["batch_id", "table"], "left")
+                .select("batch_id", "committed_at", "table",
+                        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
+
     def write_batch(self, batch_id: str, tables: dict[str, DataFrame],
                     stop_after: int | None = None) -> list[str]:
         """Write every table's ``batch_id`` partition, parents first, then commit.

@@ -57,3 +57,13 @@ def stream_import_exports(spark: SparkSession, root: str) -> DataFrame:
     run_import_stream(spark, inputs, records, target, f"{work}/checkpoint")
     return target.committed("patents").select("label", F.col("patent_number").alias("publication_number"),
                                               "batch_id")
+
+
+def import_batch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Import the records folder as a stream, then audit it: rows per committed batch and table."""
+    inputs = ImportInputs.from_folder(spark, root)
+    work = fresh_path(spark, "patent-stream")
+    target = ParquetTarget(spark, f"{work}/target")
+    records = stream_records(spark, root, "patent_records*.parquet", inputs.records.schema)
+    run_import_stream(spark, inputs, records, target, f"{work}/checkpoint")
+    return target.history()

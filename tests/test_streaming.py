@@ -77,3 +77,22 @@ def test_stream_import_over_many_files_matches_one_batch(spark, data_dir, scratc
     assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
     once = ImportPlan.prepare(inputs).patents().select("patent_number").collect()
     assert sorted(r.patent_number for r in patents) == sorted(r.patent_number for r in once)
+
+
+def test_batch_history_counts_every_committed_row(spark, data_dir, scratch):
+    from patmill.schemas import WRITE_ORDER
+    root = f"{data_dir}/odd"
+    inputs = ImportInputs.from_folder(spark, root)
+    target = ParquetTarget(spark, f"{scratch}/target")
+    landing = f"{scratch}/landing"
+    files = sorted(r.file_idx for r in inputs.records.select("file_idx").distinct().collect())
+    for f in files:
+        _land(spark, inputs.records, landing, f)
+    stream = (spark.readStream.schema(inputs.records.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(landing))
+    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint")
+    history = target.history().collect()
+    assert len(history) == len(files) * len(WRITE_ORDER)
+    assert all(r.committed_at is not None for r in history)
+    for name in WRITE_ORDER:
+        assert sum(r.rows for r in history if r.table == name) == target.committed(name).count()
