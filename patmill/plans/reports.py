@@ -171,29 +171,32 @@ def reimported_patent_changes(spark: SparkSession, root: str) -> DataFrame:
     later version is compared with the version just before it on the stored
     title (English and foreign), abstract and priority, as the import would
     select them. The predecessor comes from a range-partitioned pass over the
-    keys, so one number exported very often never lands in one task, and
-    only versions that take part in a pair are validated and joined.
+    keys, so one number exported very often never lands in one task; only
+    the records of versions in a pair are joined (one join for both sides),
+    validated once and folded back per pair.
     """
     inputs = ImportInputs.from_folder(spark, root)
     records = inputs.records.where(F.col("pn").isNotNull() & (F.col("pn") != ""))
     keys = records.select("pn", F.col("exported_at").cast("timestamp").alias("exported_at"), *POSITION).distinct()
     order = ["pn", "exported_at", *POSITION]
-    pairs = (previous_row(keys, order, order).where(F.col("prev")["pn"] == F.col("pn"))
-             .select("pn", *POSITION, "exported_at",
-                     *[F.col("prev")[c].alias(f"previous_{c}") for c in [*POSITION, "exported_at"]]))
-    involved = (pairs.select(*POSITION)
-                .unionByName(pairs.select(*[F.col(f"previous_{c}").alias(c) for c in POSITION]))
-                .distinct())
+    pairs = previous_row(keys, order, order).where(F.col("prev")["pn"] == F.col("pn"))
+    # Each pair becomes two key rows, its own version (``now``) and the one
+    # before, so the records are joined and validated once for both sides.
+    report = ["pn", *POSITION, "exported_at", *[f"previous_{c}" for c in POSITION], "previous_exported_at"]
+    sides = pairs.select(
+        *[F.col(c).alias(f"_r_{c}") for c in [*POSITION, "exported_at"]],
+        *[F.col("prev")[c].alias(f"_r_previous_{c}") for c in [*POSITION, "exported_at"]],
+        F.col("pn").alias("_r_pn"),
+        F.explode(F.array(F.struct(F.lit(True).alias("now"), *[F.col(c).alias(c) for c in POSITION]),
+                          F.struct(F.lit(False).alias("now"), *[F.col("prev")[c].alias(c) for c in POSITION])))
+        .alias("_side")).select("*", *[F.col("_side")[c].alias(c) for c in ["now", *POSITION]]).drop("_side")
     fields = [f for group in STORED_FIELDS.values() for f in group]
-    stored = (enrich.validate(records.join(bounded_broadcast(involved), POSITION, "left_semi"),
-                              Lookups.load(inputs))
-              .select(*POSITION, *fields).dropDuplicates(POSITION))
-    now = stored.select(*POSITION, *[F.col(f).alias(f"_now_{f}") for f in fields])
-    before = stored.select(*[F.col(c).alias(f"previous_{c}") for c in POSITION],
-                           *[F.col(f).alias(f"_was_{f}") for f in fields])
-    compared = pairs.join(now, POSITION).join(before, [f"previous_{c}" for c in POSITION])
+    stored = (enrich.validate(records.join(bounded_broadcast(sides.select(*POSITION, "now", *[f"_r_{c}" for c in report])),
+                                           POSITION), Lookups.load(inputs))
+              .groupBy(*[f"_r_{c}" for c in report])
+              .agg(*[F.max_by(f, "now").alias(f"_now_{f}") for f in fields],
+                   *[F.min_by(f, "now").alias(f"_was_{f}") for f in fields]))
     changed = {name: ~F.expr(" AND ".join(f"_now_{f} <=> _was_{f}" for f in group))
                for name, group in STORED_FIELDS.items()}
-    return compared.select("pn", *POSITION, "exported_at", *[f"previous_{c}" for c in POSITION],
-                           "previous_exported_at",
-                           *[cond.alias(f"{name}_changed") for name, cond in changed.items()])
+    return stored.select(*[F.col(f"_r_{c}").alias(c) for c in report],
+                         *[cond.alias(f"{name}_changed") for name, cond in changed.items()])
