@@ -33,3 +33,17 @@ def test_import_log_file_is_headed_and_in_label_order(spark, data_dir, scratch):
     labels = [line.split(",", 1)[0] for line in lines]
     assert labels == sorted(labels, key=lambda s: int(s[2:]))
     assert len(labels) == rows.count()
+
+
+def test_history_lists_committed_batches_only_with_zero_counts(spark, scratch):
+    from patmill.schemas import TARGET, WRITE_ORDER
+    from patmill.sinks.target import ImportInterrupted, ParquetTarget
+    target = ParquetTarget(spark, f"{scratch}/target")
+    empty = {name: spark.createDataFrame([], TARGET[name]) for name in WRITE_ORDER}
+    target.write_batch("b1", empty)
+    try:
+        target.write_batch("b2", empty, stop_after=2)
+    except ImportInterrupted:
+        pass
+    rows = target.history().collect()
+    assert sorted((r.batch_id, r.table, r.rows) for r in rows) == sorted(("b1", t, 0) for t in WRITE_ORDER)
