@@ -25,3 +25,24 @@ def test_dimension_columns_and_filter(spark):
                                "journal_id string, journal_name string, publisher_id long")
     assert [tuple(r) for r in file_dimension(df).collect()] == [("J1", "One", 1), ("J2", None, None)]
     assert [tuple(r) for r in file_dimension(df, ["journal_id"], "publisher_id = 1").collect()] == [("J1",)]
+
+
+def test_export_files_number_families_in_document_order(spark, scratch):
+    from patmill.sources.xml_exports import read_export_files
+    paths = []
+    for f, n in enumerate([700, 3, 1200]):
+        path = f"{scratch}/export{f}.xml"
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("<Export>\n")
+            for i in range(n):
+                fh.write(f'<Family id="F{i}"><Patent pn="P{f}_{i}"><CountryCode>US</CountryCode></Patent>'
+                         f'<Patent pn="Q{f}_{i}"/></Family>\n')
+            fh.write("</Export>\n")
+        paths.append(path)
+    # Given out of name order: file_idx follows the list, not the names.
+    order = [paths[2], paths[0], paths[1]]
+    rows = read_export_files(spark, order).select("file_idx", "family_pos", "patent_pos", "pn").collect()
+    assert len(rows) == 2 * (700 + 3 + 1200)
+    source = {0: 2, 1: 0, 2: 1}
+    for r in rows:
+        assert r.pn == ("P" if r.patent_pos == 0 else "Q") + f"{source[r.file_idx]}_{r.family_pos}"
