@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patmill.llm import bpe, pivot_index, simhash, token_counts
+from patmill.llm import (
+    bpe, class_model, decontaminate, language_id, pivot_index, quality, simhash, token_counts, url_trust)
 from patmill.session import fresh_path
 
 
@@ -48,3 +49,43 @@ def document_token_counts(spark: SparkSession, folder: str, cache_dir: str | Non
         _table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"),
         cache_dir or fresh_path(spark, "token-counts"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def is_held_out(folds: int, fold: int) -> F.Column:
+    """Whether a document belongs to the fold that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside the held-out fifth."""
+    docs, held_out = _table(spark, folder, "documents"), is_held_out(5, 0)
+    names, weights = language_id.train(docs.where(~held_out))
+    found = language_id.language_of(F.col("text"), names, weights)
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it passes for its language."""
+    docs = _table(spark, folder, "documents")
+    return quality.scored(docs, quality.train(docs, _table(spark, folder, "labels")))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, to keep test questions out of the training data."""
+    return decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class model of all but the held-out seventh."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", is_held_out(7, 2).alias("held_out"))
+    return class_model.score(docs, *class_model.train(docs.where("not held_out")))
+
+
+#: Verdicts by host and start of path.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be crawled, by rule or by the standing of its host."""
+    return url_trust.judge(_table(spark, folder, "pages"), URL_RULES)
