@@ -138,7 +138,7 @@ class Finder:
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, bytes]]]:
     """The benchmark's items in blocks of up to ``size`` bytes, or one item."""
     block, held = [], 0
-    for row in benchmark.where("text is not null").select("item_id", F.col("text").cast("binary")).toLocalIterator():
+    for row in benchmark.where("text is not null").select("item_id", F.lower("text").cast("binary")).toLocalIterator():
         block.append((row[0], bytes(row[1])))
         held += len(row[1])
         if held > size:
@@ -155,7 +155,7 @@ def passages(text: Column, items: list[tuple[int, bytes]], allowed: float) -> Co
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series(finder.value.find([None if x is None else bytes(x) for x in texts]))
 
-    return search(text.cast("binary"))
+    return search(F.lower(text).cast("binary"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, allowed: float = 0.2, block: int = 1 << 24) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmill.llm import (
-    bpe, class_model, decontaminate, language_id, pivot_index, quality, simhash, token_counts, url_trust)
+    block_labeller, bpe, class_model, decontaminate, language_id, pivot_index, quality, simhash, token_counts,
+    url_trust)
 from patmill.session import fresh_path
 
 
@@ -89,3 +90,8 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL may be crawled, by rule or by the standing of its host."""
     return url_trust.judge(_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without what surrounds the article."""
+    return block_labeller.extract(_table(spark, folder, "pages"))
