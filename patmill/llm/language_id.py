@@ -37,7 +37,8 @@ def fit(present: np.ndarray, languages: list[str], landmarks: int = 300, ridge:
     these are linear in the n-grams, the weights of the landmarks are summed per n-gram once.
     """
     names = sorted(set(languages))
-    scaled = present / np.sqrt(present.sum(axis=1, keepdims=True).clip(1))
+    scaled = present.astype(np.float32)
+    scaled /= np.sqrt(scaled.sum(axis=1, keepdims=True).clip(1))
     chosen = scaled[np.linspace(0, len(scaled) - 1, min(landmarks, len(scaled))).astype(int)]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
@@ -48,7 +49,7 @@ def fit(present: np.ndarray, languages: list[str], landmarks: int = 300, ridge:
     return (chosen.T @ (project @ weights)).astype(np.float32)
 
 
-def train(labelled: DataFrame, sample: int = 2000) -> tuple[list[str], np.ndarray]:
+def train(labelled: DataFrame, sample: int = 800) -> tuple[list[str], np.ndarray]:
     """Learn from about ``sample`` rows of ``text`` and ``lang``, as many of each language.
 
     Rows are chosen by the hash of ``doc_id``; only their n-grams reach the driver, as 4 KB each.
@@ -76,7 +77,7 @@ def train(labelled: DataFrame, sample: int = 2000) -> tuple[list[str], np.ndarra
     rows.sort(key=lambda r: (r["order"], r["lang"]))
     present = np.unpackbits(np.frombuffer(b"".join(bytes(r["present"]) for r in rows), np.uint8)).reshape(len(rows), -1)
     languages = [r["lang"] for r in rows]
-    return sorted(set(languages)), fit(present.astype(np.float32), languages)
+    return sorted(set(languages)), fit(present, languages)
 
 
 def language_of(text: Column, names: list[str], weights: np.ndarray) -> Column:
