@@ -20,11 +20,13 @@ from patmill.sources.tables import ImportInputs
 
 def stream_records(spark: SparkSession, folder: str, pattern: str, schema,
                    files_per_batch: int = 1) -> DataFrame:
-    """Record files landing in ``folder`` (matching ``pattern``) as a stream."""
+    """Record files landing in ``folder`` as a stream.
+
+    ``pattern`` names files there, or tables stored as folders, of which every file is read.
+    """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder}/{pattern}"))
 
 
 def count_rejects(records: DataFrame, lookups: Lookups) -> DataFrame:
