@@ -42,36 +42,68 @@ PATENT_XML = T.StructType([
     T.StructField("IPCs", _many("IPC", S)),
     T.StructField("CPCs", _many("CPC", S)),
 ])
-FAMILY_XML = T.StructType([T.StructField("Patent", T.ArrayType(PATENT_XML))])
+CORRUPT = "_corrupt_record"
+FAMILY_XML = T.StructType([T.StructField("Patent", T.ArrayType(PATENT_XML)), T.StructField(CORRUPT, S)])
 
 # Exports carry raw control characters in text (NUL, other C0 controls, CR),
-# which XML 1.0 parsers reject or rewrite. They are swapped for private-use
-# placeholders (U+F000 + code) before parsing and swapped back in every text
-# value afterwards, so each family parses and text stays exactly as exported.
+# which XML 1.0 parsers reject or rewrite. Before parsing, each becomes the
+# escape character and a letter, and the escape character itself becomes a
+# pair too, so restoring returns every text value exactly as exported.
 RAW_CONTROLS = "".join(chr(c) for c in list(range(0x00, 0x09)) + [0x0B, 0x0C, 0x0D] + list(range(0x0E, 0x20)))
-PLACEHOLDERS = "".join(chr(0xF000 + ord(c)) for c in RAW_CONTROLS)
+CONTROL_CODES = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcd"
+ESCAPE = "\uf8ff"
+ESCAPE_CODE = "~"
 
-# The parser drops text made only of white space. Before parsing, such text
-# of an element whose text is read gets this private-use mark in front, and
-# restoring deletes the mark again, so the white space is kept exactly.
-BLANK_MARK = "\uf8ff"
+# The parser drops text made only of white space. Before parsing, such text of
+# an element whose text is read gets this pair in front; restoring deletes it.
+BLANK_CODE = "_"
 TEXT_ELEMENTS = ["Title", "Abstract", "Description", "CountryCode", "KindCode", "PublicationDate",
                  "Number", "Date", "Name", "Address", "IPC", "CPC"]
-_BLANK_TEXT = (r"(<(" + "|".join(TEXT_ELEMENTS) + r")(\s[^<>]*[^<>/])?>)(\s+</\2\s*>)")
+_NAMES = "|".join(TEXT_ELEMENTS)
+_ATTRIBUTES = r"""(?:\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)?"""
+_BLANK_TEXT = rf"(<({_NAMES}){_ATTRIBUTES}(?<!/)>)(\s+</\2\s*>)"
+
+# A text element holding markup: its start tag, its content, its end tag and what follows.
+_TEXT_START = rf"(?=<(?:{_NAMES})[\s>])"
+_MARKED_UP = rf"(?s)^(<({_NAMES}){_ATTRIBUTES}(?<!/)>)([^<]*+<(?!/\2\s*>).*?)(</\2\s*>.*)$"
+_MARKUP = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>|</?[^<>]+>"
+
+# ``patent_pos`` of the row that stands for a family that is not well-formed.
+UNREADABLE = -1
 
 # Parser options: keep white space around text exactly as exported.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "valueTag": "_VALUE"}
 
 
+def _protect(xml: Column) -> Column:
+    """Family XML ready for the parser: controls escaped, text elements without inner markup."""
+    safe = F.replace(xml, F.lit(ESCAPE), F.lit(ESCAPE + ESCAPE_CODE))
+    safe = F.regexp_replace(safe, r"([\x00-\x08\x0B-\x0D\x0E-\x1F])", ESCAPE + "$1")
+    safe = F.translate(safe, RAW_CONTROLS, CONTROL_CODES)
+    plain = F.array_join(F.transform(F.split(safe, _TEXT_START), _without_markup), "")
+    return F.regexp_replace(plain, _BLANK_TEXT, "$1" + ESCAPE + BLANK_CODE + "$3")
+
+
+def _without_markup(part: Column) -> Column:
+    """Drop tags and comments inside the text element that ``part`` starts with; their text stays."""
+    group = lambda i: F.regexp_extract(part, _MARKED_UP, i)
+    return F.when(part.rlike(_MARKED_UP),
+                  F.concat(group(1), F.regexp_replace(group(3), _MARKUP, "$1"), group(4))).otherwise(part)
+
+
 def _restore(v: Column) -> Column:
-    """Put the raw control characters back into parsed text.
+    """Undo the escapes of ``_protect`` in parsed text."""
+    def decoded(piece: Column) -> Column:
+        code = F.substring(piece, 1, 1)
+        # ``translate`` reads NUL in its replacement as "delete", so NUL is put back on its own.
+        char = (F.when(code == CONTROL_CODES[0], F.lit(RAW_CONTROLS[0]))
+                .otherwise(F.translate(code, CONTROL_CODES[1:] + ESCAPE_CODE + BLANK_CODE,
+                                       RAW_CONTROLS[1:] + ESCAPE)))
+        return F.concat(char, F.substr(piece, F.lit(2)))
 
-    ``translate`` reads NUL in its replacement as "delete", so NUL's
-    placeholder is mapped back by a plain replace; the blank mark has no
-    counterpart and is deleted.
-    """
-    others = F.translate(v, PLACEHOLDERS[1:] + BLANK_MARK, RAW_CONTROLS[1:])
-    return F.replace(others, F.lit(PLACEHOLDERS[0]), F.lit(RAW_CONTROLS[0]))
+    pieces = F.split(v, ESCAPE)
+    escaped = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), decoded)
+    return F.when(v.contains(ESCAPE), F.concat(pieces[0], F.array_join(escaped, ""))).otherwise(v)
 
 
 def _first(arr: Column) -> Column:
@@ -91,61 +123,75 @@ def _list(container: Column, tag: str, item) -> Column:
         F.transform(F.coalesce(items, F.array()), item) if item else F.coalesce(items, F.array()))
 
 
-def scan_patent_xml(families: DataFrame) -> DataFrame:
+def scan_patent_xml(families: DataFrame, report_unreadable: bool = False) -> DataFrame:
     """One row per ``Patent`` directly inside each family row's ``<Family>``.
 
     ``families`` has ``file_name``, ``family_pos`` and ``xml``. The result has
     the family's source order plus ``patent_pos`` and the record columns.
+    Text of elements inside a title, name or other text element belongs to
+    that element's text. A family that is not well-formed gives no row, or
+    with ``report_unreadable`` one row of NULLs whose ``patent_pos`` is
+    ``UNREADABLE``, so that an import can report it.
     """
-    safe = F.regexp_replace(F.translate(F.col("xml"), RAW_CONTROLS, PLACEHOLDERS),
-                            _BLANK_TEXT, "$1" + BLANK_MARK + "$4")
-    parsed = families.select("file_name", "family_pos",
-                             F.from_xml(safe, FAMILY_XML, XML_OPTIONS).alias("_f"))
-    return patents_of_families(parsed)
+    options = {**XML_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
+    keys = [c for c in ("file_idx", "file_name", "family_pos") if c in families.columns]
+    parsed = families.select(*keys, F.from_xml(_protect(F.col("xml")), FAMILY_XML, options).alias("_f"))
+    return patents_of_families(parsed, keys, report_unreadable)
 
 
-def read_export_files(spark, paths: list[str]) -> DataFrame:
+def read_export_files(spark, paths: list[str], report_unreadable: bool = False) -> DataFrame:
     """Patent records of whole export files, ``<Family>`` elements under any root.
 
-    Files are read by Spark's XML reader directly, so they must be
-    well-formed XML 1.0; ``scan_patent_xml`` also accepts raw control
-    characters in text.
+    Files are UTF-8 text cut after each ``</Family>``, so a large file is read
+    by several tasks and one malformed family does not hide the others. Each
+    family is then read as by ``scan_patent_xml``.
 
-    ``file_idx`` is the position of the file in ``paths``. A large file is
-    split over several tasks; each split is read in document order, so a
-    family's position is its row ID minus the split's smallest row ID, plus
-    the families of the file's earlier splits (by byte offset). Only one row
-    per split is aggregated and joined back.
+    ``file_idx`` is the position of the file in ``paths``. Each split is read
+    in document order, so a family's position is its row ID minus the split's
+    smallest row ID, plus the families of the file's earlier splits (by byte
+    offset). Only one row per split is aggregated and joined back.
     """
-    opts = {**XML_OPTIONS, "rowTag": "Family"}
-    raw = (spark.read.schema(FAMILY_XML).options(**opts).xml(paths)
-           .select(F.col("_metadata.file_path").alias("_path"),
+    raw = (spark.read.text(paths, lineSep="</Family>")
+           .select(F.input_file_name().alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_rid"),
-                   F.struct("Patent").alias("_f")))
-    splits = raw.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("_path", "_block", "_first",
+                   F.regexp_extract("value", rf"(?s)<Family{_ATTRIBUTES}(?<!/)>.*", 0).alias("xml"))
+           .where(F.col("xml") != ""))
+    splits = raw.groupBy("file_name", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    index = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "_given string, file_idx int")
-    families = (raw.join(bounded_broadcast(splits), ["_path", "_block"])
-                .select("_path", (F.col("_rid") - F.col("_first") + F.col("_before")).alias("family_pos"), "_f"))
-    records = patents_of_families(families.withColumnRenamed("_path", "file_name"))
-    # Paths from the reader are absolute URIs; match them to the caller's list by file name.
-    index = index.select(F.element_at(F.split("_given", "/"), -1).alias("_base"), "file_idx")
-    return (records.join(bounded_broadcast(index), F.element_at(F.split("file_name", "/"), -1) == F.col("_base"))
-            .drop("_base"))
+    index = spark.createDataFrame([(_reader_name(spark, p), i) for i, p in enumerate(paths)],
+                                  "file_name string, file_idx int")
+    families = (raw.join(bounded_broadcast(splits), ["file_name", "_block"])
+                .join(bounded_broadcast(index), "file_name")
+                .select("file_idx", "file_name",
+                        (F.col("_rid") - F.col("_first") + F.col("_before")).alias("family_pos"),
+                        F.concat("xml", F.lit("</Family>")).alias("xml")))
+    return scan_patent_xml(families, report_unreadable)
+
+
+def _reader_name(spark, path: str) -> str:
+    """The full, encoded name under which Spark reports rows of the file at ``path``."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(given).toUri().toString()
 
 
-def patents_of_families(parsed: DataFrame) -> DataFrame:
+def patents_of_families(parsed: DataFrame, keys: list[str], report_unreadable: bool) -> DataFrame:
     """Record columns of every ``Patent`` of parsed families (column ``_f``)."""
     p = F.col("_p")
-    patents = parsed.select("file_name", "family_pos",
-                            F.posexplode(F.col("_f")["Patent"]).alias("patent_pos", "_p"))
+    patent = F.col("_f")["Patent"]
+    unreadable = F.col("_f")[CORRUPT].isNotNull()
+    found = F.when(~unreadable, patent)
+    if report_unreadable:
+        found = F.when(unreadable, F.array(F.lit(None).cast(PATENT_XML))).otherwise(patent)
+    patents = (parsed.select(*keys, unreadable.alias("_bad"), F.posexplode(found).alias("patent_pos", "_p"))
+               .withColumn("patent_pos", F.when(F.col("_bad"), UNREADABLE).otherwise(F.col("patent_pos"))))
     lang_text = lambda x: F.struct(_restore(x["_lang"]).alias("lang"), _text(x["_VALUE"]).alias("text"))
     party = lambda x: F.struct(_first(x["Name"]).alias("name"), _first(x["Address"]).alias("address"))
     return patents.select(
-        "file_name", "family_pos", F.col("patent_pos").cast("int").alias("patent_pos"),
+        *keys, F.col("patent_pos").cast("int").alias("patent_pos"),
         _restore(p["_pn"]).alias("pn"),
         _first(p["CountryCode"]).alias("country_code"),
         _first(p["KindCode"]).alias("kind_code"),

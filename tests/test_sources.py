@@ -46,3 +46,40 @@ def test_export_files_number_families_in_document_order(spark, scratch):
     source = {0: 2, 1: 0, 2: 1}
     for r in rows:
         assert r.pn == ("P" if r.patent_pos == 0 else "Q") + f"{source[r.file_idx]}_{r.family_pos}"
+
+
+# Made-up families with what an export may hold inside its text.
+ODD_TEXT = [
+    ("<Title lang='en'>H<sub>2</sub>O <i>and <b>salt</b></i> water</Title>", "H2O and salt water"),
+    ("<Title lang='en'>before <!-- a <b> note --> after</Title>", "before  after"),
+    ("<Title lang='en'>a<![CDATA[ <b> & ]]>c</Title>", "a <b> & c"),
+    ("<Title lang='a>b'>  ~ A\x00\x0b\r\x1f</Title>", "  ~ A\x00\x0b\r\x1f"),
+    ("<Title lang='en'>  </Title>", "  "),
+    ("<Title lang='en'/>", ""),
+    ("<Title>x &lt;sub&gt; &amp; y</Title>", "x <sub> & y"),
+]
+
+
+def test_family_text_is_kept_exactly(spark):
+    from patmill.sources.xml_exports import scan_patent_xml
+    rows = [("f.xml", i, f"<Family><Patent pn='P'><Titles>{title}<Title lang='z'>last</Title></Titles></Patent></Family>")
+            for i, (title, _) in enumerate(ODD_TEXT)]
+    families = spark.createDataFrame(rows, "file_name string, family_pos long, xml string")
+    got = {r.family_pos: [t.text for t in r.titles] for r in scan_patent_xml(families).collect()}
+    assert got == {i: [text, "last"] for i, (_, text) in enumerate(ODD_TEXT)}
+
+
+def test_export_files_of_equal_name_and_malformed_families(spark, scratch):
+    import os
+    from patmill.sources.xml_exports import UNREADABLE, read_export_files
+    paths = []
+    for folder in ("one", "two"):
+        os.mkdir(f"{scratch}/{folder}")
+        paths.append(f"{scratch}/{folder}/my file+%41.xml")
+        with open(paths[-1], "w", encoding="utf-8") as fh:
+            fh.write(f'<Export><Family id="0"/><Family><Patent pn="{folder}"/></Family>'
+                     f'<Family><Patent pn="bad"></Family><Family><Patent pn="{folder}2"/></Family></Export>')
+    rows = read_export_files(spark, paths).select("file_idx", "family_pos", "pn").collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, "one"), (0, 2, "one2"), (1, 0, "two"), (1, 2, "two2")]
+    bad = read_export_files(spark, paths, report_unreadable=True).where(f"patent_pos = {UNREADABLE}")
+    assert sorted((r.file_idx, r.family_pos, r.pn) for r in bad.collect()) == [(0, 1, None), (1, 1, None)]
