@@ -36,28 +36,31 @@ REJECT_REASONS = [
 ]
 # Raised after numbering inputs are checked against the target schema.
 TARGET_CONSTRAINT = "TARGET_CONSTRAINT"
+# An export family that could not be read.
+MALFORMED_XML = "MALFORMED_XML"
 # The one reject that is counted but not reported line by line.
 SILENT_REASONS = ("NO_ABSTRACT",)
 
-# Messages of the diagnostics report, by reason.
+# What the diagnostics report tells the reader to correct, by reason.
 REJECT_MESSAGES = {
-    "MALFORMED_PARTIES": "Assignee or inventor details missing or without a name",
-    "MALFORMED_KEYS": "CountryCode or KindCode missing",
-    "NO_JOURNAL_ID": "No journal_id found in journal_id_lut",
-    "JOURNAL_NOT_FOUND": "Journal ID {journal_id} not found in journals",
-    "MALFORMED_ABSTRACTS": "Abstracts missing or an abstract without lang",
-    "UNKNOWN_ABSTRACT_LANGUAGE": "language code {lang} not found in languages_LUT",
-    "NO_ABSTRACT": "No abstract found",
-    "MULTIPLE_FOREIGN_ABSTRACTS": "Multiple non-english abstracts found",
-    "MALFORMED_TITLES": "Titles missing or a title without lang",
-    "NO_TITLE": "No Valid Title Element Found",
-    "NON_LATIN_TITLE": "No Valid Latin-Charset Title Element Found",
-    "NO_PATENT_NUMBER": "No Patent Number Found",
-    "MALFORMED_PRIORITIES": "Priorities missing, empty or incomplete",
-    "BAD_PUBLICATION_DATE": "PublicationDate missing or not a valid yyyyMMdd date",
-    "MALFORMED_LANGUAGES": "Descriptions missing or a language without lang",
-    "MALFORMED_CODES": "IPCs or CPCs missing",
-    "TARGET_CONSTRAINT": "Transaction Failed: required column {missing} is NULL",
+    "MALFORMED_XML": "Export family {family_pos} of {file_name} again: it is not well-formed XML",
+    "MALFORMED_PARTIES": "Give both party lists, with a name for every party",
+    "MALFORMED_KEYS": "Add the missing country or kind code",
+    "NO_JOURNAL_ID": "Add a journal key for this country and kind",
+    "JOURNAL_NOT_FOUND": "Add journal {journal_id} to the journal catalog",
+    "MALFORMED_ABSTRACTS": "Give the abstract list, with a language for every abstract",
+    "UNKNOWN_ABSTRACT_LANGUAGE": "Add abstract language {lang} to the language codes",
+    "NO_ABSTRACT": "Record has no abstract",
+    "MULTIPLE_FOREIGN_ABSTRACTS": "Keep one foreign abstract or add an English one",
+    "MALFORMED_TITLES": "Give the title list, with a language for every title",
+    "NO_TITLE": "Add a title",
+    "NON_LATIN_TITLE": "Add a title in English or another language in Latin script",
+    "NO_PATENT_NUMBER": "Add the publication number",
+    "MALFORMED_PRIORITIES": "Give at least one priority, each with number and date",
+    "BAD_PUBLICATION_DATE": "Give the publication date as yyyyMMdd",
+    "MALFORMED_LANGUAGES": "Give the description list, with a language for every text",
+    "MALFORMED_CODES": "Add the missing IPC or CPC list",
+    "TARGET_CONSTRAINT": "Fill the required columns: {missing}",
 }
 
 
@@ -75,7 +78,7 @@ def with_journal(df: DataFrame, lookups: Lookups) -> DataFrame:
 
     The exact (country, kind) row wins, else the country's default row with
     kind ``''``; keys compare exactly. The catalog is then matched ignoring
-    case and trailing spaces. Two broadcast joins and one more for the catalog.
+    case and trailing spaces. Two joins with the keys and one with the catalog.
     """
     keys = lookups.small("journal_keys")
     exact = keys.select(F.col("country_code").alias("_jx_c"), F.col("kind_code").alias("_jx_k"),
@@ -84,10 +87,9 @@ def with_journal(df: DataFrame, lookups: Lookups) -> DataFrame:
                .select(F.col("country_code").alias("_jd_c"), F.col("journal_id").alias("_jd_id")))
     cat_src = lookups.small("journal_catalog")
     # One catalog row per folded ID, so a case variant can never multiply records.
-    catalog = F.broadcast(
-        cat_src.groupBy(fold_key("journal_id").alias("_jc_key"))
-        .agg(F.min_by(F.struct(F.col("journal_name").alias("n"), F.col("publisher_id").alias("p")),
-                      F.col("journal_id")).alias("_jc")))
+    catalog = (cat_src.groupBy(fold_key("journal_id").alias("_jc_key"))
+               .agg(F.min_by(F.struct(F.col("journal_name").alias("n"), F.col("publisher_id").alias("p")),
+                             F.col("journal_id")).alias("_jc")))
     out = (df.join(exact, (F.col("country_code") == F.col("_jx_c"))
                    & (F.col("kind_code") == F.col("_jx_k")), "left")
            .join(default, F.col("country_code") == F.col("_jd_c"), "left"))

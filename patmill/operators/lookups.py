@@ -65,7 +65,7 @@ def first_per_key(name: str, df: DataFrame) -> DataFrame:
     smallest row, so a conflicting key can never multiply the records it matches."""
     cols = data_columns(df)
     order = [F.col(ORDER_COL)] if ORDER_COL in df.columns else []
-    w = Window.partitionBy(key_expr(name)).orderBy(*order, *[F.col(c).asc_nulls_first() for c in cols])
+    w = Window.partitionBy(*key_parts(name)).orderBy(*order, *[F.col(c).asc_nulls_first() for c in cols])
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
@@ -80,20 +80,30 @@ LOOKUP_KEYS: dict[str, tuple[tuple[str, ...], bool]] = {
 }
 
 
-def key_expr(name: str) -> Column:
-    """One string holding a lookup's key as compared: parts joined by ``|``."""
+def key_parts(name: str) -> list[Column]:
+    """The columns of a lookup's key, as compared."""
     cols, folded = LOOKUP_KEYS[name]
-    parts = [fold_key(c) if folded else F.col(c) for c in cols]
+    return [fold_key(c) if folded else F.col(c) for c in cols]
+
+
+def _grouping_key(name: str) -> list[Column]:
+    """The key columns as ``_key0``, ``_key1``."""
+    return [part.alias(f"_key{i}") for i, part in enumerate(key_parts(name))]
+
+
+def _shown_key(name: str) -> Column:
+    """A grouped key as text, its parts joined by ``|``."""
+    parts = [F.col(f"_key{i}") for i in range(len(LOOKUP_KEYS[name][0]))]
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
 
 
 def conflicting_keys(name: str, df: DataFrame) -> DataFrame:
     """Key values held by two or more distinct rows of lookup ``name``."""
     return (dedupe_lookup(df)
-            .groupBy(key_expr(name).alias("folded_key"))
+            .groupBy(*_grouping_key(name))
             .agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
-            .select(F.lit(name).alias("lookup"), "folded_key", "n"))
+            .select(F.lit(name).alias("lookup"), _shown_key(name).alias("folded_key"), "n"))
 
 
 def check_unique_key(frames: dict[str, DataFrame]) -> DataFrame:
@@ -112,7 +122,7 @@ def lookup_stats(name: str, df: DataFrame) -> DataFrame:
     multiplicity), then on the key, then summed, in one aggregation chain.
     """
     rows = df.groupBy(*data_columns(df)).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = (rows.groupBy(key_expr(name).alias("_key"))
+    per_key = (rows.groupBy(*_grouping_key(name))
                .agg(F.sum("_copies").alias("_read"), F.count(F.lit(1)).alias("_kept")))
     return (per_key
             .agg(F.coalesce(F.sum("_read"), F.lit(0)).cast("long").alias("rows_read"),
@@ -145,12 +155,13 @@ class Lookups:
         """Dedupe the lookups and resolve each key to one row.
 
         With ``strict`` a conflicting key stops the run before any record is
-        read; otherwise the earliest row of a conflicting key is used and the
-        conflict stays visible in the ``load_lookups`` report.
+        read, except in ``journal_keys``. There, and without ``strict``, the
+        earliest row of a conflicting key is used and the conflict stays
+        visible in the ``load_lookups`` report.
         """
         frames = {name: getattr(inputs, name) for name in LOOKUP_KEYS}
         if strict:
-            bad = load_lookups(frames).where(~F.col("ok")).collect()
+            bad = load_lookups(frames).where(~F.col("ok") & (F.col("lookup") != "journal_keys")).collect()
             if bad:
                 names = ", ".join(r["lookup"] for r in bad)
                 raise LookupKeyConflict(f"lookup keys conflict in: {names}")

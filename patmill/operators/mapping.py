@@ -1,9 +1,9 @@
 """User-supplied column mappings from nested records to flat table rows.
 
-A mapping names a target column and the expression that fills it. A
-``many`` mapping yields a list per record; the first ``many`` mapping sets
-how many rows a record gives, later ones align with it by position (NULL
-where they are shorter, cut where longer) and single values repeat on every
+A mapping names a target column and the expression that fills it. The first
+mapping sets how many rows a record gives: one for a single value, one per
+element for a list. Later lists align with it by position (NULL where they are
+shorter, cut where longer); single values and one-element lists repeat on every
 row. Everything stays a column expression evaluated inside the executors.
 """
 
@@ -39,19 +39,9 @@ def map_records(records: DataFrame, mappings: list[Mapping], keep: list[str] | N
     position) ahead of the mapped columns.
     """
     keep = keep or []
-    lists = [m for m in mappings if m.many]
-    if not lists:
-        return records.select(*keep, *[m.expr.alias(m.column) for m in mappings])
-    lead = lists[0]
-    staged = records.select(*keep, *[m.expr.alias(f"_m{i}") for i, m in enumerate(mappings)])
-    lead_idx = mappings.index(lead)
-    exploded = staged.select("*", F.posexplode(F.col(f"_m{lead_idx}")).alias("_row", "_lead"))
-    cols = []
-    for i, m in enumerate(mappings):
-        if m is lead:
-            cols.append(F.col("_lead").alias(m.column))
-        elif m.many:
-            cols.append(F.get(F.col(f"_m{i}"), F.col("_row")).alias(m.column))
-        else:
-            cols.append(F.col(f"_m{i}").alias(m.column))
-    return exploded.select(*keep, *cols)
+    lists = [m.expr if m.many else F.array(m.expr) for m in mappings]
+    staged = records.select(*keep, *[value.alias(f"_m{i}") for i, value in enumerate(lists)])
+    rows = staged.select("*", F.posexplode("_m0").alias("_row", "_lead"))
+    aligned = [F.when(F.size(f"_m{i}") == 1, F.get(f"_m{i}", F.lit(0))).otherwise(F.get(f"_m{i}", F.col("_row")))
+               for i in range(1, len(mappings))]
+    return rows.select(*keep, *[value.alias(m.column) for m, value in zip(mappings, [F.col("_lead"), *aligned])])

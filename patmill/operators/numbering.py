@@ -27,14 +27,14 @@ def max_label(loaded_patents: DataFrame, prefix: str = LABEL_PREFIX) -> DataFram
     """One row: the largest number of an existing ``<prefix><digits>`` label, or 0.
 
     Labels compare numerically, so ``PB1000000`` beats ``PB999999``; labels with
-    another prefix, lower case or a trailing letter are ignored.
+    another prefix, lower case or a trailing letter are ignored, as are numbers
+    too large for a 64-bit integer.
     """
     label = F.col("label")
-    digits = F.substring(label, len(prefix) + 1, 1 << 20)
+    digits = F.substr(label, F.lit(len(prefix) + 1))
     ok = label.startswith(prefix) & digits.rlike("^[0-9]+$")
     return loaded_patents.agg(
-        F.coalesce(F.max(F.when(ok, digits.cast("decimal(38,0)"))), F.lit(0))
-        .cast("long").alias("max_label_number"))
+        F.coalesce(F.max(F.when(ok, digits.try_cast("long"))), F.lit(0)).cast("long").alias("max_label_number"))
 
 
 def next_author_id(loaded_authors: DataFrame) -> DataFrame:

@@ -31,20 +31,24 @@ def patent_defaults(df: DataFrame, run_ts: datetime) -> DataFrame:
     })
 
 
-def conform_to_target(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_to_target(df: DataFrame, schema: T.StructType, misfits: str | None = None) -> DataFrame:
     """Columns of ``schema`` in order: names match without case, values are cast
-    with ``try_cast`` (a value that does not fit becomes NULL and is then caught
-    by the required-column check), and target columns nobody fills are NULL."""
+    with ``try_cast`` (a value that does not fit becomes NULL), and target
+    columns nobody fills are NULL. ``misfits`` names an extra column that lists
+    the columns whose value did not fit."""
     by_lower = {c.lower(): c for c in df.columns}
     types = dict(df.dtypes)
-    cols = []
+    cols, lost = [], []
     for f in schema.fields:
         src = by_lower.get(f.name.lower())
         if src is None:
             value = F.lit(None).cast(f.dataType)
         else:
             value = _safe_cast(F.col(src), types[src], f.dataType)
+            lost.append(F.when(F.col(src).isNotNull() & value.isNull(), F.lit(f.name)))
         cols.append(value.alias(f.name))
+    if misfits:
+        cols.append(F.concat_ws(",", *lost).alias(misfits))
     return df.select(*cols)
 
 

@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
 from patmill.operators.target import enforce_not_null as split_incomplete
-from patmill.plans.import_run import ImportPlan
+from patmill.plans.import_run import ImportPlan, new_batch_id
 from patmill.session import fresh_path
 from patmill.sinks.target import ImportInterrupted, ParquetTarget
 from patmill.sources.tables import ImportInputs
 
 
-# Columns of the import log file, read back as text.
-LOG_SCHEMA = "Label string, PublicationNumber string"
-
-
 def plan_for(spark: SparkSession, root: str, run_ts: datetime | None = None) -> ImportPlan:
     return ImportPlan.prepare(ImportInputs.from_folder(spark, root), run_ts=run_ts)
 
@@ -43,8 +39,8 @@ def patents_table(spark: SparkSession, root: str, run_ts: datetime | None = None
     """
     target = ParquetTarget(spark, fresh_path(spark, "patent-target"))
     plan = ImportPlan.prepare(ImportInputs.from_folder(spark, root), run_ts=run_ts, target=target)
-    batch_id = plan.run_ts.strftime("%Y%m%dT%H%M%S")
-    target.write_batch(batch_id, {"patents": plan.tables()["patents"]})
+    target.write_batch(new_batch_id(plan.run_ts), {"patents": plan.tables()["patents"]},
+                       numbers=plan.last_numbers())
     return target.committed("patents").drop("batch_id")
 
 
@@ -122,15 +118,14 @@ def enforce_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Label and publication number of every imported record, as written.
+    """Label and publication number of every imported record.
 
     The headed CSV, in label order, replaces any earlier log at ``out`` (a
-    new folder under the shared folder by default); the written file is
-    returned.
+    new folder under the shared folder by default).
     """
-    path = out or fresh_path(spark, "import_log")
-    plan_for(spark, root).write_import_log(path)
-    return spark.read.schema(LOG_SCHEMA).option("header", True).csv(path)
+    plan = plan_for(spark, root)
+    plan.write_import_log(out or fresh_path(spark, "import_log"))
+    return plan.import_log()
 
 
 def diagnostics_report(spark: SparkSession, root: str) -> DataFrame:
@@ -151,17 +146,23 @@ def unmatched_code_counts(spark: SparkSession, root: str) -> DataFrame:
                                  F.count_distinct("label").alias("patents")))
 
 
-def import_patents(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+def import_patents(spark: SparkSession, root: str, target_root: str | None = None,
+                   strict_lookups: bool = True) -> DataFrame:
     """Run the whole import into a target folder and return its import log.
 
     Without ``target_root`` a new folder under the shared checkpoint folder
-    is used, so the run continues after the loaded patents only.
+    is used, so the run continues after the loaded patents only. Conflicting
+    lookup keys stop the import unless ``strict_lookups`` is false.
     """
     target = ParquetTarget(spark, target_root or fresh_path(spark, "patent-target"))
-    plan = ImportPlan.prepare(ImportInputs.from_folder(spark, root), target=target)
-    plan.run(target)
-    log = spark.read.option("header", True).csv(f"{target.root}/import_log")
-    return log.select(F.col("Label").alias("label"), F.col("PublicationNumber").alias("publication_number"))
+    plan = ImportPlan.prepare(ImportInputs.from_folder(spark, root), target=target, strict_lookups=strict_lookups)
+    return imported_records(target, plan.run(target)["batch_id"])
+
+
+def imported_records(target: ParquetTarget, batch_id: str) -> DataFrame:
+    """Label and publication number of the records that a batch committed."""
+    return (target.committed("patents").where(F.col("batch_id") == batch_id)
+            .select("label", F.col("patent_number").alias("publication_number")))
 
 
 def _committed_counts(target: ParquetTarget, tables: list[str]) -> DataFrame:
@@ -176,8 +177,8 @@ def _committed_counts(target: ParquetTarget, tables: list[str]) -> DataFrame:
 def sink_append_tables(spark: SparkSession, root: str) -> DataFrame:
     """Append one batch to a fresh target, retry the same batch, report committed rows.
 
-    The retry overwrites the batch's partitions, so every table holds each
-    record's rows once.
+    The retry replaces the first attempt, so every table holds each record's
+    rows once.
     """
     target = ParquetTarget(spark, fresh_path(spark, "patent-target"))
     inputs = ImportInputs.from_folder(spark, root)

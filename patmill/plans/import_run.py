@@ -19,6 +19,7 @@ Plan shape, for a cluster reading billions of records:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -28,21 +29,31 @@ from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
 from patmill.operators import children as ch
-from patmill.operators.enrich import REJECT_MESSAGES, TARGET_CONSTRAINT, validate
+from patmill.operators.enrich import MALFORMED_XML, REJECT_MESSAGES, TARGET_CONSTRAINT, validate
 from patmill.operators.lookups import Lookups
 from patmill.operators.numbering import (LABEL_PREFIX, max_label, next_author_id,
                                          number_accepted, scalar)
 from patmill.operators.records import distinct_records, expand_copies
 from patmill.operators.target import conform_all, missing_required, patent_defaults
-from patmill.schemas import required_columns
+from patmill.schemas import WRITE_ORDER, required_columns
 from patmill.sinks.target import ParquetTarget, write_csv
 from patmill.sources.tables import ImportInputs
+from patmill.sources.xml_exports import UNREADABLE
 
 # Required patent columns known before labels exist (labels and constants are never NULL).
 PRE_LABEL_REQUIRED = [c for c in required_columns("patents")
                       if c not in ("label", "accession_number", "document_type")]
 
 
+# Outputs written beside the tables of each batch.
+AUDIT_OUTPUTS = ["import_log", "unmatched_codes", "diagnostics", "summary"]
+
+
+def new_batch_id(run_ts: datetime) -> str:
+    """A batch ID no other run has, even one with the same load time."""
+    return f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def default_run_ts() -> datetime:
     """The load time of a run: now, to the second."""
     return datetime.now().replace(microsecond=0)
@@ -70,20 +81,18 @@ class ImportPlan:
                 lookups: Lookups | None = None) -> "ImportPlan":
         """Check the lookups and read both counters once, before any record.
 
-        Counters come from the loaded target plus committed batches other
+        Counters come from the loaded target plus the commits of batches other
         than ``batch_id``, so retrying a batch reproduces its own numbers.
+        With ``strict_lookups`` a key that conflicts in any lookup but
+        ``journal_keys`` stops the run; jobs that import into a target set it.
         ``lookups`` already loaded from ``inputs`` (for example once for a
         whole stream) are reused instead of being loaded again.
         """
         lookups = lookups or Lookups.load(inputs, strict=strict_lookups)
-        labels = inputs.loaded_patents.select("label")
-        authors = inputs.loaded_authors.select("author_id")
-        if target is not None:
-            others = F.lit(True) if batch_id is None else (F.col("batch_id") != batch_id)
-            labels = labels.unionByName(target.committed("patents").where(others).select("label"))
-            authors = authors.unionByName(target.committed("authors").where(others).select("author_id"))
-        first_label = scalar(max_label(labels, prefix)) + 1
-        first_author = author_seed if author_seed is not None else scalar(next_author_id(authors))
+        last_label, last_author = target.last_numbers(prefix, batch_id) if target else (0, 0)
+        first_label = max(scalar(max_label(inputs.loaded_patents, prefix)), last_label) + 1
+        first_author = author_seed if author_seed is not None else max(
+            scalar(next_author_id(inputs.loaded_authors)), last_author + 1)
         return cls(inputs, lookups, run_ts or default_run_ts(), first_label, first_author,
                    prefix, ranges, batch_id)
 
@@ -99,6 +108,7 @@ class ImportPlan:
             missing = missing_required("patents", PRE_LABEL_REQUIRED)
             return (v.withColumn("missing", missing)
                     .withColumn("reason", F.coalesce(
+                        F.when(F.col("patent_pos") == UNREADABLE, F.lit(MALFORMED_XML)),
                         F.col("reason"), F.when(F.col("missing") != "", F.lit(TARGET_CONSTRAINT))))
                     .withColumn("logged", F.col("reason").isNotNull() & F.coalesce(F.col("logged"), F.lit(True))))
         return self._memo("validated", build)
@@ -170,8 +180,12 @@ class ImportPlan:
         write_csv(self.import_log(), path)
 
     def write_unmatched_codes(self, path: str) -> None:
-        """Replace the unmatched codes file at ``path``: one ``Code`` per occurrence, in source order."""
-        write_csv(self.unmatched_codes().orderBy(*POSITION, "copy_no", "position").select("Code"), path)
+        """Replace the unmatched codes file at ``path``: one ``Code`` per occurrence, in source order.
+
+        A NULL code is written as a quoted empty value, since readers skip an empty line.
+        """
+        codes = self.unmatched_codes().orderBy(*POSITION, "copy_no", "position")
+        write_csv(codes.select(F.coalesce("Code", F.lit("")).alias("Code")), path)
 
     def summary(self) -> DataFrame:
         """Processed, migrated and failed record counts (copies included)."""
@@ -196,23 +210,41 @@ class ImportPlan:
 
     def run(self, target: ParquetTarget, batch_id: str | None = None,
             stop_after: int | None = None) -> dict:
-        """Write the batch and the audit outputs; return counts for the caller."""
-        batch_id = batch_id or self.batch_id or self.run_ts.strftime("%Y%m%dT%H%M%S")
+        """Write the batch with its audit outputs, then commit it.
+
+        Without a batch ID the run is a new batch; pass the ID of an earlier
+        one only to retry it. Returns the batch ID, the tables written and the
+        folder of each audit output.
+        """
+        batch_id = batch_id or self.batch_id or new_batch_id(self.run_ts)
         # Validation feeds numbering, diagnostics and the summary, and the numbered
         # records feed seven tables: keep both for the run. Cached frames keep their
         # partitioning by source position, so the payload is not shuffled again.
         validated = self.validated().persist(StorageLevel.MEMORY_AND_DISK)
         numbered = self.numbered().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            written = target.write_batch(batch_id, self.tables(), stop_after=stop_after)
-            self.write_import_log(f"{target.root}/import_log")
-            self.write_unmatched_codes(f"{target.root}/unmatched_codes")
-            self.diagnostics().write.mode("overwrite").parquet(f"{target.root}/diagnostics")
-            self.summary().write.mode("overwrite").parquet(f"{target.root}/summary")
+            tables = self.tables()
+            attempt = target.write_batch(batch_id, tables, stop_after=stop_after, numbers=self.last_numbers(),
+                                         audit=lambda attempt: self._write_audit(target, attempt))
         finally:
             numbered.unpersist()
             validated.unpersist()
-        return {"batch_id": batch_id, "tables": written}
+        return {"batch_id": batch_id, "tables": [name for name in WRITE_ORDER if name in tables],
+                "audit": {name: target.audit_path(attempt, name) for name in AUDIT_OUTPUTS}}
+
+    def last_numbers(self) -> tuple[str, int, int]:
+        """Label prefix, last label number and last author ID that this run uses."""
+        n = self.numbered()
+        row = n.agg(F.max(F.col("label_start") + F.col("copies") - 1),
+                    F.max(F.col("author_start") + F.col("copies") * F.col("n_parties") - 1)).first()
+        return (self.prefix, self.first_label - 1 if row[0] is None else row[0],
+                self.first_author - 1 if row[1] is None else row[1])
+
+    def _write_audit(self, target: ParquetTarget, attempt: str) -> None:
+        self.write_import_log(target.audit_path(attempt, "import_log"))
+        self.write_unmatched_codes(target.audit_path(attempt, "unmatched_codes"))
+        self.diagnostics().write.parquet(target.audit_path(attempt, "diagnostics"))
+        self.summary().write.parquet(target.audit_path(attempt, "summary"))
 
 
 def reject_message() -> F.Column:
@@ -225,7 +257,7 @@ def reject_message() -> F.Column:
             head, tail = rest.split("{", 1)
             name, rest = tail.split("}", 1)
             value = F.col("foreign_abstract_lang") if name == "lang" else F.col(name)
-            parts += [F.lit(head), F.coalesce(value, F.lit(""))]
+            parts += [F.lit(head), F.coalesce(value.cast("string"), F.lit(""))]
         parts.append(F.lit(rest))
         msg = F.concat(*parts)
         cond = F.col("reason") == reason
@@ -251,13 +283,13 @@ def diagnostics_lines(validated: DataFrame, unknown_langs: DataFrame | None) ->
         F.col("assignees").isNotNull() & F.col("inventors").isNotNull()
         & (F.size("assignees") == 0) & (F.size("inventors") == 0)))
         .select(*POSITION, F.lit("warning").alias("severity"), F.lit("NO_PARTIES").alias("reason"),
-                diagnostic_line(F.lit("No assignees or inventors found")).alias("line")))
+                diagnostic_line(F.lit("Record names no assignee and no inventor")).alias("line")))
     out = rejects.select(*cols).unionByName(no_parties.select(*cols))
     if unknown_langs is not None:
         langs = (unknown_langs
                  .select(*POSITION, F.lit("warning").alias("severity"),
                          F.lit("UNKNOWN_LANGUAGE").alias("reason"),
-                         diagnostic_line(F.concat(F.lit("language code "), F.coalesce(F.col("lang"), F.lit("")),
-                                                  F.lit(" not found in languages_LUT"))).alias("line")))
+                         diagnostic_line(F.concat(F.lit("Add language "), F.coalesce(F.col("lang"), F.lit("")),
+                                                  F.lit(" to the language codes"))).alias("line")))
         out = out.unionByName(langs.select(*cols))
     return out

@@ -1,4 +1,4 @@
-"""Mapping and target-shaping jobs over the raw records."""
+"""Mapping and target-shaping jobs."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
 from patmill.operators.mapping import many, map_records as apply_mappings, one
+from patmill.operators.records import distinct_records
 from patmill.operators.target import conform_to_target as conform
+from patmill.plans.import_run import ImportPlan
 from patmill.schemas import TARGET
-from patmill.sources.tables import read_table
+from patmill.sources.tables import ImportInputs, read_table
 
 
 def code_mappings():
@@ -25,22 +27,19 @@ def code_mappings():
 
 
 def map_records(spark: SparkSession, root: str) -> DataFrame:
-    """Classification rows of every distinct record built from column mappings."""
-    records = read_table(spark, root, "patent_records")
-    return apply_mappings(records, code_mappings(), keep=POSITION).distinct()
+    """One row per classification code of every record, built from column mappings.
+
+    A record delivered more than once counts once; a code that a record lists twice gives two rows.
+    """
+    records = distinct_records(read_table(spark, root, "patent_records").select(*POSITION, "pn", "ipcs", "cpcs"))
+    return apply_mappings(records, code_mappings(), keep=POSITION)
 
 
 def conform_to_target(spark: SparkSession, root: str) -> DataFrame:
-    """Record fields shaped to the patents target schema.
+    """The patent rows of an import, shaped to the patents target table.
 
-    Names are matched without case (``PN`` is not a target column and is
-    dropped; ``Patent_Number`` fills ``patent_number``) and values are cast to
-    the target types, so an unparseable date string becomes NULL.
+    ``misfits`` names the columns whose value does not fit the target's type
+    and became NULL, comma separated; it is empty when all values fit.
     """
-    records = read_table(spark, root, "patent_records")
-    shaped = records.select(
-        F.col("pn").alias("PN"),
-        F.concat(F.col("pn"), F.lit(" "), F.col("kind_code")).alias("Patent_Number"),
-        F.col("publication_date").alias("DATE_PUBLISHED"),
-        F.col("file_idx").alias("Publisher_ID"))
-    return conform(shaped, TARGET["patents"])
+    plan = ImportPlan.prepare(ImportInputs.from_folder(spark, root))
+    return conform(plan.patents(), TARGET["patents"], misfits="misfits")

@@ -1,24 +1,30 @@
 """Parquet target: seven tables appended per batch, visible only once committed.
 
-Spark has no multi-table transaction, so each table is written into its own
-``batch_id`` partition with dynamic partition overwrite, and the batch is
-published by appending its ID to a small ``_batches`` table last. Readers see
-only committed batches. A batch that stopped part way is invisible, and
-rerunning it overwrites its partitions instead of adding a second copy.
+Spark has no multi-table transaction, so every attempt at a batch writes its
+tables and audit outputs into partitions of its own, and is published by one
+appended row in a small ``_batches`` table. Readers select the latest committed
+attempt of each batch: an attempt that stopped part way stays invisible, and a
+retry replaces all tables of its batch at once.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from patmill.operators.lookups import bounded_broadcast
 from patmill.schemas import TARGET, WRITE_ORDER
 
 BATCHES = "_batches"
+# Numbers used up to a commit, so that the next import need not read the tables.
+COMMIT = ("batch_id string, attempt string, committed_at timestamp, "
+          "prefix string, last_label long, last_author_id long")
 
 
 class ImportInterrupted(RuntimeError):
@@ -35,21 +41,42 @@ class ParquetTarget:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def batches(self) -> DataFrame:
-        """Committed batch IDs (empty before the first commit)."""
+    def audit_path(self, attempt: str, name: str) -> str:
+        """Folder of an audit output of one attempt."""
+        return f"{self.root}/_audit/{attempt}/{name}"
+
+    def commits(self) -> DataFrame:
+        """The latest commit of each batch (empty before the first one)."""
         try:
-            return self.spark.read.parquet(self.path(BATCHES)).select("batch_id").distinct()
+            rows = self.spark.read.schema(COMMIT).parquet(self.path(BATCHES))
         except AnalysisException:
-            return self.spark.createDataFrame([], "batch_id string")
+            return self.spark.createDataFrame([], COMMIT)
+        latest = F.max_by(F.struct(*rows.columns), F.struct("committed_at", "attempt"))
+        return rows.groupBy(F.col("batch_id").alias("_batch")).agg(latest.alias("_c")).select("_c.*")
+
+    def batches(self) -> DataFrame:
+        """Committed batch IDs."""
+        return self.commits().select("batch_id")
+
+    def last_numbers(self, prefix: str, except_batch: str | None = None) -> tuple[int, int]:
+        """Highest label number of ``prefix`` and highest author ID of committed batches, or 0."""
+        commits = self.commits()
+        if except_batch is not None:
+            commits = commits.where(F.col("batch_id") != except_batch)
+        row = commits.agg(F.max(F.when(F.col("prefix") == prefix, F.col("last_label"))),
+                          F.max("last_author_id")).first()
+        return row[0] or 0, row[1] or 0
 
     def committed(self, table: str) -> DataFrame:
-        """Rows of committed batches only."""
+        """Rows of committed attempts only, with their ``batch_id``."""
+        schema = T.StructType([*TARGET[table].fields, T.StructField("batch_id", T.StringType()),
+                               T.StructField("attempt", T.StringType())])
         try:
-            df = self.spark.read.parquet(self.path(table))
+            df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
-            return self.spark.createDataFrame([], TARGET[table]).withColumn(
-                "batch_id", F.lit(None).cast("string"))
-        return df.join(bounded_broadcast(self.batches()), "batch_id", "left_semi")
+            df = self.spark.createDataFrame([], schema)
+        latest = bounded_broadcast(self.commits().select("batch_id", "attempt"))
+        return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def history(self) -> DataFrame:
         """Per committed batch and target table: ``batch_id``, ``committed_at``, ``table``, ``rows``.
@@ -57,8 +84,7 @@ class ParquetTarget:
         Counts group on the ``batch_id`` partition column only, so no row
         payload is read; a batch that wrote no rows to a table shows 0.
         """
-        commits = (self.spark.read.parquet(self.path(BATCHES))
-                   .groupBy("batch_id").agg(F.min("committed_at").alias("committed_at")))
+        commits = self.commits()
         counts = None
         for name in WRITE_ORDER:
             part = self.committed(name).groupBy("batch_id").agg(
@@ -70,27 +96,32 @@ class ParquetTarget:
                 .select("batch_id", "committed_at", "table",
                         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
 
-    def write_batch(self, batch_id: str, tables: dict[str, DataFrame],
-                    stop_after: int | None = None) -> list[str]:
-        """Write every table's ``batch_id`` partition, parents first, then commit.
+    def write_batch(self, batch_id: str, tables: dict[str, DataFrame], stop_after: int | None = None,
+                    audit: Callable[[str], None] | None = None,
+                    numbers: tuple[str, int, int] | None = None) -> str:
+        """Write every table, parents first, then the audit outputs, then commit; return the attempt.
 
+        ``audit`` is called with the attempt's ID and writes its outputs under
+        ``audit_path``. ``numbers`` are the label prefix, the last label number
+        and the last author ID of the batch; later imports continue after them.
         ``stop_after`` stops the run after that many tables, before the commit,
         as a crash would.
         """
+        attempt = uuid.uuid4().hex
         written = 0
         for name in WRITE_ORDER:
             if name not in tables:
                 continue
             if stop_after is not None and written >= stop_after:
                 raise ImportInterrupted(f"stopped before writing {name}")
-            (tables[name].withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.path(name)))
+            (tables[name].withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
+             .write.mode("append").partitionBy("batch_id", "attempt").parquet(self.path(name)))
             written += 1
-        commit = self.spark.createDataFrame(
-            [(batch_id, datetime.now().replace(microsecond=0))], "batch_id string, committed_at timestamp")
-        commit.write.mode("append").parquet(self.path(BATCHES))
-        return [name for name in WRITE_ORDER if name in tables]
+        if audit is not None:
+            audit(attempt)
+        commit = (batch_id, attempt, datetime.now(), *(numbers or (None, None, None)))
+        self.spark.createDataFrame([commit], COMMIT).write.mode("append").parquet(self.path(BATCHES))
+        return attempt
 
 
 def write_csv(df: DataFrame, path: str) -> None:

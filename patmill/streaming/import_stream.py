@@ -1,9 +1,9 @@
 """Continuous import: each micro-batch of export files is one import batch.
 
 Labels and author IDs continue across micro-batches because every batch
-reads its counters from the committed target. A micro-batch replayed after
+reads its counters from the target's commits. A micro-batch replayed after
 a restart carries the same ID; if it already committed it is skipped,
-otherwise its partial writes are overwritten, so the target ends as if each
+otherwise its partial writes stay invisible, so the target ends as if each
 batch ran once.
 """
 
@@ -23,13 +23,13 @@ from patmill.streaming.reject_counts import stream_records
 
 
 def run_import_stream(spark: SparkSession, inputs: ImportInputs, records: DataFrame,
-                      target: ParquetTarget, checkpoint: str) -> None:
+                      target: ParquetTarget, checkpoint: str, strict_lookups: bool = True) -> None:
     """Import every available micro-batch into ``target``, then stop.
 
     The lookups are checked and resolved once for the whole stream; each
-    micro-batch only reads the two counters from the committed target.
+    micro-batch only reads the counters from the target's commits.
     """
-    lookups = Lookups.load(inputs)
+    lookups = Lookups.load(inputs, strict=strict_lookups)
 
     def import_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id:08d}"
@@ -38,9 +38,6 @@ def run_import_stream(spark: SparkSession, inputs: ImportInputs, records: DataFr
         plan = ImportPlan.prepare(dataclasses.replace(inputs, records=batch), target=target,
                                   batch_id=name, lookups=lookups)
         plan.run(target)
-        plan.import_log().withColumn("batch_id", F.lit(name)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
-            .parquet(f"{target.root}/import_log_history")
 
     query = (records.writeStream.foreachBatch(import_batch)
              .option("checkpointLocation", checkpoint)

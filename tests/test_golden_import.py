@@ -83,18 +83,18 @@ def test_golden_import(spark, scratch):
     assert rows(target.committed("classification_codes"), "code", "code_type") == sorted(
         [("A23L1", "IPC"), ("Z99", "IPC"), ("A23L2", "CPC"), ("Z99", "CPC")])
 
-    log = spark.read.option("header", True).csv(f"{target.root}/import_log").collect()
+    log = spark.read.option("header", True).csv(result["audit"]["import_log"]).collect()
     assert [tuple(r) for r in log] == [("PB000042", "FR2 T3")]
-    unmatched = spark.read.option("header", True).csv(f"{target.root}/unmatched_codes").collect()
+    unmatched = spark.read.option("header", True).csv(result["audit"]["unmatched_codes"]).collect()
     assert [tuple(r) for r in unmatched] == [("Z99",), ("Z99",)]
 
-    diag = rows(spark.read.parquet(f"{target.root}/diagnostics"), "severity", "reason", "line")
+    diag = rows(spark.read.parquet(result["audit"]["diagnostics"]), "severity", "reason", "line")
     assert diag == [
-        ("reject", "NO_JOURNAL_ID", "ZZ1: ZZ: A1: No journal_id found in journal_id_lut"),
-        ("warning", "NO_PARTIES", "ZZ1: ZZ: A1: No assignees or inventors found"),
-        ("warning", "UNKNOWN_LANGUAGE", "FR2: FR: T3: language code xx not found in languages_LUT"),
+        ("reject", "NO_JOURNAL_ID", "ZZ1: ZZ: A1: Add a journal key for this country and kind"),
+        ("warning", "NO_PARTIES", "ZZ1: ZZ: A1: Record names no assignee and no inventor"),
+        ("warning", "UNKNOWN_LANGUAGE", "FR2: FR: T3: Add language xx to the language codes"),
     ]
-    summary = spark.read.parquet(f"{target.root}/summary").collect()[0]
+    summary = spark.read.parquet(result["audit"]["summary"]).collect()[0]
     assert (summary.processed, summary.migrated, summary.failed) == (2, 1, 1)
     assert result["tables"][:2] == ["authors", "patents"]
 

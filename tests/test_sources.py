@@ -56,6 +56,7 @@ ODD_TEXT = [
     ("<Title lang='a>b'>  ~ A\x00\x0b\r\x1f</Title>", "  ~ A\x00\x0b\r\x1f"),
     ("<Title lang='en'>  </Title>", "  "),
     ("<Title lang='en'/>", ""),
+    ("<Title>\uf8ff \uf001 \uf8ffA \uf8ff_ \uf8ff\x00</Title>", "\uf8ff \uf001 \uf8ffA \uf8ff_ \uf8ff\x00"),
     ("<Title>x &lt;sub&gt; &amp; y</Title>", "x <sub> & y"),
 ]
 

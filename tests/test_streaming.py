@@ -44,9 +44,9 @@ def test_stream_import_numbers_across_batches(spark, data_dir, scratch):
     inputs = ImportInputs.from_folder(spark, root)
     target = ParquetTarget(spark, f"{scratch}/target")
     stream = stream_records(spark, root, "patent_records*.parquet", inputs.records.schema)
-    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint")
+    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint", strict_lookups=False)
     stream = stream_records(spark, root, "patent_records*.parquet", inputs.records.schema)
-    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint")
+    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint", strict_lookups=False)
     labels = sorted(int(r.label[2:]) for r in target.committed("patents").select("label").collect())
     accepted = [r for r in reject_reason_counts(spark, root).collect() if r.reason == "ACCEPTED"][0].records
     assert len(labels) == accepted
@@ -64,7 +64,7 @@ def test_stream_import_over_many_files_matches_one_batch(spark, data_dir, scratc
     def drain():
         stream = (spark.readStream.schema(inputs.records.schema).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", "true").parquet(landing))
-        run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint")
+        run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint", strict_lookups=False)
 
     drain()
     for f in files[1:]:
@@ -90,7 +90,7 @@ def test_batch_history_counts_every_committed_row(spark, data_dir, scratch):
         _land(spark, inputs.records, landing, f)
     stream = (spark.readStream.schema(inputs.records.schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(landing))
-    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint")
+    run_import_stream(spark, inputs, stream, target, f"{scratch}/checkpoint", strict_lookups=False)
     history = target.history().collect()
     assert len(history) == len(files) * len(WRITE_ORDER)
     assert all(r.committed_at is not None for r in history)
