@@ -74,7 +74,7 @@ def _lang_items(df: DataFrame, extra: list[str] = NUMBERING) -> DataFrame:
 
 
 def _language_lookup(lookups: Lookups) -> DataFrame:
-    return lookups.small("language_codes").select(
+    return lookups.stored("language_codes").select(
         fold_key("source_language_code").alias("_lg_key"),
         F.col("gc_language_code").alias("language_code"), F.col("language").alias("language"))
 
@@ -139,7 +139,7 @@ def classification_codes(numbered: DataFrame, prefix: str = LABEL_PREFIX) -> Dat
 
 def thesaurus_lookup(lookups: Lookups) -> DataFrame:
     """Thesaurus rows keyed by folded code, IDs as an ordered array."""
-    return lookups.small("thesaurus_codes").select(
+    return lookups.stored("thesaurus_codes").select(
         fold_key("patent_code").alias("_th_key"),
         F.array(*[F.col(f"id{i}") for i in range(1, 8)]).alias("ids"))
 
@@ -180,17 +180,20 @@ def fold_terms(candidates) -> F.Column:
     return F.aggregate(candidates, F.array().cast("array<string>"), step)
 
 
-def thesaurus_terms(numbered: DataFrame, lookups: Lookups, prefix: str = LABEL_PREFIX) -> DataFrame:
-    """Controlled subject terms of each record copy, numbered by ``term_no``.
+def record_terms(records: DataFrame, lookups: Lookups, extra: list[str] | None = None) -> DataFrame:
+    """Controlled subject terms of each source position, with their place ``_t`` from 0.
 
     Matched codes are regrouped per source position (only the small code rows
     move); one record's codes are bounded by its size.
     """
-    cands = thesaurus_candidates(numbered, lookups, NUMBERING)
-    per_record = (cands.groupBy(*POSITION, *NUMBERING)
+    keys = [*POSITION, *(extra or [])]
+    per_record = (thesaurus_candidates(records, lookups, extra).groupBy(*keys)
                   .agg(F.array_sort(F.collect_list(F.struct("joint_position", "ids"))).alias("_cands")))
-    terms = per_record.select(*POSITION, *NUMBERING, F.posexplode(fold_terms(F.col("_cands")))
-                              .alias("_t", "thesaurus_id"))
-    out = per_copy(terms, prefix)
+    return per_record.select(*keys, F.posexplode(fold_terms(F.col("_cands"))).alias("_t", "thesaurus_id"))
+
+
+def thesaurus_terms(numbered: DataFrame, lookups: Lookups, prefix: str = LABEL_PREFIX) -> DataFrame:
+    """Controlled subject terms of each record copy, numbered by ``term_no``."""
+    out = per_copy(record_terms(numbered, lookups, NUMBERING), prefix)
     return out.select(*POSITION, "copy_no", "label", (F.col("_t") + 1).cast("int").alias("term_no"),
                       "thesaurus_id")

@@ -1,6 +1,6 @@
 """Record enrichment and validation.
 
-Every rule here is a column expression or a join with a small, size-checked
+Every rule here is a column expression or a join with a small
 lookup, so enriching the records is one narrow pass: no shuffle of the
 records themselves. The outcome of validation is a ``reason`` column (NULL
 when accepted), never an exception, so one bad record cannot stop a run.
@@ -65,7 +65,7 @@ REJECT_MESSAGES = {
 
 
 def _languages(lookups: Lookups, prefix: str) -> DataFrame:
-    lang = lookups.small("language_codes")
+    lang = lookups.stored("language_codes")
     return lang.select(fold_key("source_language_code").alias(f"{prefix}_key"),
                        F.col("gc_language_code").alias(f"{prefix}_code"),
                        F.col("language").alias(f"{prefix}_name"),
@@ -80,12 +80,12 @@ def with_journal(df: DataFrame, lookups: Lookups) -> DataFrame:
     kind ``''``; keys compare exactly. The catalog is then matched ignoring
     case and trailing spaces. Two joins with the keys and one with the catalog.
     """
-    keys = lookups.small("journal_keys")
+    keys = lookups.stored("journal_keys")
     exact = keys.select(F.col("country_code").alias("_jx_c"), F.col("kind_code").alias("_jx_k"),
                         F.col("journal_id").alias("_jx_id"))
     default = (keys.where(F.col("kind_code") == "")
                .select(F.col("country_code").alias("_jd_c"), F.col("journal_id").alias("_jd_id")))
-    cat_src = lookups.small("journal_catalog")
+    cat_src = lookups.stored("journal_catalog")
     # One catalog row per folded ID, so a case variant can never multiply records.
     catalog = (cat_src.groupBy(fold_key("journal_id").alias("_jc_key"))
                .agg(F.min_by(F.struct(F.col("journal_name").alias("n"), F.col("publisher_id").alias("p")),
@@ -237,7 +237,7 @@ def validate(df: DataFrame, lookups: Lookups) -> DataFrame:
 
 def with_kind_code(df: DataFrame, lookups: Lookups) -> DataFrame:
     """Adds ``normalized_kind_code`` from the kind code map; no default fallback."""
-    kc = lookups.small("kind_code_map").select(
+    kc = lookups.stored("kind_code_map").select(
         fold_key("country_code").alias("_kc_c"), fold_key("kind_code").alias("_kc_k"),
         F.col("gc_kind_code").alias("normalized_kind_code"))
     return (df.join(kc, (fold_key("country_code") == F.col("_kc_c"))

@@ -1,9 +1,9 @@
-"""Lookup loading: identical-row removal, key checks and size-checked broadcast.
+"""Lookup loading: identical-row removal, key checks and one stored copy per run.
 
 Lookups are small reference tables (journals, languages, kind codes,
-thesaurus). They are broadcast to every task so that enriching billions of
-records needs no shuffle, but only after their row count is checked against
-a bound; above it the join falls back to a shuffled join.
+thesaurus). Each is resolved once and checkpointed; Spark then chooses the join
+by measured size: a small lookup is broadcast, so enriching billions of records
+needs no shuffle, and one that has outgrown a broadcast is joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -16,26 +16,6 @@ from pyspark.sql import functions as F
 from patmill.functions.keys import fold_key
 from patmill.session import stable
 
-# Largest lookup, in rows, that is shipped to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      bound: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast join for ``df`` only when it holds at most ``max_rows`` rows.
-
-    ``bound`` may be a cheaper frame with at least as many rows (for example
-    the raw lookup before duplicates are removed); it is counted instead.
-    """
-    n = (bound if bound is not None else df).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def is_broadcast_sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       bound: DataFrame | None = None) -> bool:
-    return (bound if bound is not None else df).count() <= max_rows
-
-
 # Optional column holding a lookup row's place in its source file; when two
 # distinct rows share a key, the earlier one is used, as a scan of the file
 # that stops at the first match would.
@@ -138,20 +118,17 @@ class LookupKeyConflict(RuntimeError):
 
 @dataclass
 class Lookups:
-    """The five lookups after identical-row removal, ready for broadcast joins."""
+    """The five lookups after identical-row removal, ready for joins."""
 
     journal_keys: DataFrame
     journal_catalog: DataFrame
     language_codes: DataFrame
     kind_code_map: DataFrame
     thesaurus_codes: DataFrame
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
-    raw: dict = field(default_factory=dict, repr=False)
-    _sized: dict = field(default_factory=dict, repr=False)
+    _stored: dict = field(default_factory=dict, repr=False)
 
     @classmethod
-    def load(cls, inputs, strict: bool = False,
-             max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Lookups":
+    def load(cls, inputs, strict: bool = False) -> "Lookups":
         """Dedupe the lookups and resolve each key to one row.
 
         With ``strict`` a conflicting key stops the run before any record is
@@ -167,24 +144,18 @@ class Lookups:
                 raise LookupKeyConflict(f"lookup keys conflict in: {names}")
         resolved = {name: first_per_key(name, dedupe_lookup(df)).select(*data_columns(df))
                     for name, df in frames.items()}
-        raw = {name: df.select(*data_columns(df)) for name, df in frames.items()}
-        return cls(**resolved, max_broadcast_rows=max_broadcast_rows, raw=raw)
+        return cls(**resolved)
 
-    def small(self, name: str) -> DataFrame:
-        """The lookup, checkpointed and broadcast when its checked size allows it.
+    def stored(self, name: str) -> DataFrame:
+        """The lookup, resolved once per run and written to the shared folder.
 
-        A lookup that passes the size check is small, so it is resolved once
-        per run and written to the shared folder. Every plan that joins it
-        then holds one small leaf instead of the lookup's whole lineage, which
-        keeps analysis of the record plans cheap, and a lost executor re-reads
-        it instead of resolving it again.
+        Every plan that joins it then holds one small leaf instead of the
+        lookup's whole lineage, which keeps analysis of the record plans cheap,
+        and a lost executor re-reads it instead of resolving it again.
         """
-        if name not in self._sized:
-            df = getattr(self, name)
-            if is_broadcast_sized(df, self.max_broadcast_rows, bound=self.raw.get(name)):
-                df = F.broadcast(stable(df))
-            self._sized[name] = df
-        return self._sized[name]
+        if name not in self._stored:
+            self._stored[name] = stable(getattr(self, name))
+        return self._stored[name]
 
 
 def load_lookups(frames: dict[str, DataFrame]) -> DataFrame:

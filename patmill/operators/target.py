@@ -71,13 +71,6 @@ def missing_required(table: str, columns: list[str] | None = None) -> F.Column:
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in names])
 
 
-def enforce_not_null(df: DataFrame, table: str = "patents") -> tuple[DataFrame, DataFrame]:
-    """Split rows into (complete, incomplete); incomplete rows carry ``missing``."""
-    flagged = df.withColumn("missing", missing_required(table))
-    return (flagged.where(F.col("missing") == "").drop("missing"),
-            flagged.where(F.col("missing") != ""))
-
-
 def conform_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Every target table shaped to its schema."""
     return {name: conform_to_target(df, TARGET[name]) for name, df in tables.items()}

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
-from patmill.operators.target import enforce_not_null as split_incomplete
 from patmill.plans.import_run import ImportPlan, new_batch_id
 from patmill.session import fresh_path
 from patmill.sinks.target import ImportInterrupted, ParquetTarget
@@ -113,8 +112,7 @@ def entry_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def enforce_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Patent rows missing a required value, with the missing columns listed."""
-    patents = plan_for(spark, root).tables()["patents"]
-    return split_incomplete(patents, "patents")[1].select("label", "missing")
+    return plan_for(spark, root).incomplete_patents()
 
 
 def import_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

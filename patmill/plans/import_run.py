@@ -4,7 +4,7 @@ Plan shape, for a cluster reading billions of records:
 
 1. Identical deliveries collapse to one row per source position with a
    ``copies`` count (one shuffle of the records, map-side combined).
-2. Enrichment and validation are broadcast joins with size-checked lookups
+2. Enrichment and validation are joins with small lookups
    plus column expressions: no further shuffle of the records.
 3. Only keys of accepted positions are range-partitioned to number labels
    and author IDs without gaps (see ``operators.numbering``); the numbers are
@@ -169,6 +169,17 @@ class ImportPlan:
 
     # Audit outputs -----------------------------------------------------------------
 
+    def incomplete_patents(self) -> DataFrame:
+        """Patent rows set aside for missing a value the target requires, with the ``missing`` columns.
+
+        They carry the labels after the run's last one; neither they nor their child rows are written.
+        """
+        aside = ch.with_party_count(self.validated().where(F.col("reason") == TARGET_CONSTRAINT))
+        _, last_label, last_author = self.last_numbers()
+        starts = number_accepted(aside, last_label + 1, last_author + 1, self.ranges)
+        rows = ch.per_copy(aside.join(starts, POSITION), self.prefix)
+        return rows.select("label", "missing")
+
     def import_log(self) -> DataFrame:
         """``Label``, ``PublicationNumber`` of each imported record, in label order."""
         return (self.patents().select("label_no", F.col("label").alias("Label"),

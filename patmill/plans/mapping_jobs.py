@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmill.functions.keys import POSITION
+from patmill.operators import linked_tables as lt
 from patmill.operators.mapping import many, map_records as apply_mappings, one
 from patmill.operators.records import distinct_records
 from patmill.operators.target import conform_to_target as conform
@@ -35,6 +36,37 @@ def map_records(spark: SparkSession, root: str) -> DataFrame:
     return apply_mappings(records, code_mappings(), keep=POSITION)
 
 
+def inventor_mappings() -> list[lt.Linked]:
+    """People, their links to publications and their places."""
+    with_address = lambda people: F.filter(people, lambda p: p["address"] != "")
+    return [
+        lt.together("people", ["name", "address"], F.col("inventors")),
+        lt.generated("people", "person_id"),
+        lt.copied("links", "person_id", "people"),
+        lt.single("links", "pn", F.col("pn")),
+        lt.computed("places", ["person_id", "address"], "people", with_address),
+    ]
+
+
+def rows_of_linked_tables(records: DataFrame, mappings: list[lt.Linked]) -> DataFrame:
+    """All rows of the tables that ``mappings`` describe, told apart by ``table_name``.
+
+    Columns that a table lacks are NULL. A record delivered more than once counts once.
+    """
+    out = None
+    for name, rows in lt.map_linked_tables(distinct_records(records), mappings, POSITION).items():
+        named = rows.select(F.lit(name).alias("table_name"), "*")
+        out = named if out is None else out.unionByName(named, allowMissingColumns=True)
+    return out
+
+
+def map_linked_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Inventors as people with their own IDs, the publications they link to and their places."""
+    records = read_table(spark, root, "patent_records").select(*POSITION, "pn", "inventors")
+    return rows_of_linked_tables(records, inventor_mappings()).select(
+        "table_name", "person_id", "pn", "name", "address")
+
+
 def conform_to_target(spark: SparkSession, root: str) -> DataFrame:
     """The patent rows of an import, shaped to the patents target table.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patmill.functions.fields import patent_number
 from patmill.functions.keys import POSITION
 from patmill.operators import enrich
-from patmill.operators.lookups import Lookups, bounded_broadcast
+from patmill.operators.lookups import Lookups
 from patmill.operators.numbering import previous_row, running_before
 from patmill.operators.records import copy_counts
 from patmill.sources.tables import ImportInputs, read_table
@@ -191,8 +191,7 @@ def reimported_patent_changes(spark: SparkSession, root: str) -> DataFrame:
                           F.struct(F.lit(False).alias("now"), *[F.col("prev")[c].alias(c) for c in POSITION])))
         .alias("_side")).select("*", *[F.col("_side")[c].alias(c) for c in ["now", *POSITION]]).drop("_side")
     fields = [f for group in STORED_FIELDS.values() for f in group]
-    stored = (enrich.validate(records.join(bounded_broadcast(sides.select(*POSITION, "now", *[f"_r_{c}" for c in report])),
-                                           POSITION), Lookups.load(inputs))
+    stored = (enrich.validate(records.join(sides.select(*POSITION, "now", *[f"_r_{c}" for c in report]), POSITION), Lookups.load(inputs))
               .groupBy(*[f"_r_{c}" for c in report])
               .agg(*[F.max_by(f, "now").alias(f"_now_{f}") for f in fields],
                    *[F.min_by(f, "now").alias(f"_was_{f}") for f in fields]))

@@ -45,8 +45,9 @@ TARGET = {
     "languages": _schema(("label", S, False), ("entry_no", I, True), ("summary_source", S, True),
                          ("language_code", S, True), ("language", S, True)),
     "controlled_major": _schema(("label", S, False), ("thesaurus_id", S, True),
-                                ("inserted_date", TS, True)),
-    "classification_codes": _schema(("label", S, False), ("code", S, True), ("code_type", S, True)),
+                                ("inserted_date", TS, True), ("term_no", I, True)),
+    "classification_codes": _schema(("label", S, False), ("code", S, True), ("code_type", S, True),
+                                    ("position", I, True)),
 }
 
 # Parents are written before the tables that refer to them.

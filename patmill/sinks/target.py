@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from patmill.operators.lookups import bounded_broadcast
 from patmill.schemas import TARGET, WRITE_ORDER
 
 BATCHES = "_batches"
@@ -75,7 +74,7 @@ class ParquetTarget:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
             df = self.spark.createDataFrame([], schema)
-        latest = bounded_broadcast(self.commits().select("batch_id", "attempt"))
+        latest = self.commits().select("batch_id", "attempt")
         return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def history(self) -> DataFrame:

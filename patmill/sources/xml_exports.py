@@ -11,11 +11,16 @@ elements are ignored because they are not in the schema.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patmill.operators.lookups import bounded_broadcast
+from patmill.functions.xml_text import families_of, xml_problem
+
 
 S = T.StringType()
 
@@ -163,14 +168,54 @@ def read_export_files(spark, paths: list[str], report_unreadable: bool = False)
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     index = spark.createDataFrame([(_reader_name(spark, p), i) for i, p in enumerate(paths)],
                                   "file_name string, file_idx int")
-    families = (raw.join(bounded_broadcast(splits), ["file_name", "_block"])
-                .join(bounded_broadcast(index), "file_name")
+    families = (raw.join(splits, ["file_name", "_block"])
+                .join(index, "file_name")
                 .select("file_idx", "file_name",
                         (F.col("_rid") - F.col("_first") + F.col("_before")).alias("family_pos"),
                         F.concat("xml", F.lit("</Family>")).alias("xml")))
     return scan_patent_xml(families, report_unreadable)
 
 
+def read_whole_files(spark, paths: list[str]) -> DataFrame:
+    """Patent records of export files, none from a file that is not well-formed.
+
+    Such a file gives one row of NULLs whose ``patent_pos`` is ``UNREADABLE``.
+    Only families directly inside the root count. A file is checked as a whole,
+    so one task reads it; ``read_export_files`` spreads a large file over tasks
+    but imports what it can of a damaged one. ``file_idx`` is the position in ``paths``.
+    """
+    index = spark.createDataFrame([(_reader_name(spark, p), i, p) for i, p in enumerate(paths)],
+                                  "path string, file_idx int, file_name string")
+    plain = [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in paths]  # names are not patterns
+    files = spark.read.format("binaryFile").load(plain).select("path", "content")
+    families = files.mapInArrow(_families_of_files, "path string, family_pos long, xml string")
+    return scan_patent_xml(families.join(index, "path").drop("path"), report_unreadable=True)
+
+
+def _families_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            data = content.as_py()
+            # An unclosed family stands for a damaged file.
+            found = ["<Family>"] if xml_problem(data) else families_of(data)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path.as_py()] * len(found), pa.string()), pa.array(range(len(found)), pa.int64()),
+                 pa.array(found, pa.string())], ["path", "family_pos", "xml"])
+
+
+def malformed_families(families: DataFrame) -> DataFrame:
+    """``file_name``, ``family_pos`` and ``problem`` of each row whose ``xml`` is not well-formed."""
+    names = ["file_name", "family_pos", "problem"]
+
+    def malformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([xml_problem((x.as_py() or "").encode()) for x in batch.column(2)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names).filter(found.is_valid())
+
+    return families.select("file_name", F.col("family_pos").cast("long"), "xml").mapInArrow(
+        malformed, "file_name string, family_pos long, problem string")
+
+
 def _reader_name(spark, path: str) -> str:
     """The full, encoded name under which Spark reports rows of the file at ``path``."""
     given = spark._jvm.org.apache.hadoop.fs.Path(path)
