@@ -184,7 +184,7 @@ def read_whole_files(spark, paths: list[str]) -> DataFrame:
     so one task reads it; ``read_export_files`` spreads a large file over tasks
     but imports what it can of a damaged one. ``file_idx`` is the position in ``paths``.
     """
-    index = spark.createDataFrame([(_reader_name(spark, p), i, p) for i, p in enumerate(paths)],
+    index = spark.createDataFrame([(_full_path(spark, p).toString(), i, p) for i, p in enumerate(paths)],
                                   "path string, file_idx int, file_name string")
     plain = [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in paths]  # names are not patterns
     files = spark.read.format("binaryFile").load(plain).select("path", "content")
@@ -216,11 +216,16 @@ def malformed_families(families: DataFrame) -> DataFrame:
         malformed, "file_name string, family_pos long, problem string")
 
 
-def _reader_name(spark, path: str) -> str:
-    """The full, encoded name under which Spark reports rows of the file at ``path``."""
+def _full_path(spark, path: str):
+    """``path`` with its file system; as text, the ``path`` of a binary file."""
     given = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(given).toUri().toString()
+    return files.makeQualified(given)
+
+
+def _reader_name(spark, path: str) -> str:
+    """The full, encoded name under which Spark reports lines of the file at ``path``."""
+    return _full_path(spark, path).toUri().toString()
 
 
 def patents_of_families(parsed: DataFrame, keys: list[str], report_unreadable: bool) -> DataFrame:

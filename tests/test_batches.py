@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from patmill.plans import import_run
 from patmill.plans.import_run import ImportPlan
 from patmill.sinks.target import ImportInterrupted, ParquetTarget
 from tests.fixtures import make_inputs, record, records
@@ -102,3 +103,18 @@ def test_conflicting_keys_stop_an_import_except_in_journal_keys(spark):
         spark.createDataFrame([("EN", "en", "Other", "latin")], inputs.language_codes.schema))
     with pytest.raises(LookupKeyConflict, match="language_codes"):
         ImportPlan.prepare(inputs, strict_lookups=True)
+
+
+def test_patents_without_a_required_value_are_set_aside(spark, monkeypatch, scratch):
+    checked = import_run.validate
+    # Rules that let a record without a publication date pass.
+    monkeypatch.setattr(import_run, "validate", lambda *args: checked(*args).withColumn(
+        "date_published", F.when(F.col("pn") != "US2", F.col("date_published"))))
+    inputs = make_inputs(spark, records(spark, [record(family_pos=0, pn="US1"), record(family_pos=1, pn="US2"),
+                                                record(family_pos=2, pn="US3")]))
+    target = ParquetTarget(spark, scratch)
+    plan = import_run.ImportPlan.prepare(inputs, target=target)
+    assert [tuple(r) for r in plan.incomplete_patents().collect()] == [("PB000044", "date_published")]
+    plan.run(target)
+    assert {r.label for r in target.committed("patents").collect()} == {"PB000042", "PB000043"}
+    assert {r.label for r in target.committed("patent_authors").collect()} == {"PB000042", "PB000043"}
