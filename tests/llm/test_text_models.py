@@ -51,7 +51,7 @@ def test_quality_keeps_text_like_the_trusted(spark):
 def test_class_model_counts_and_scores(spark, monkeypatch):
     texts = [sentence(("en", "fr")[i % 2], i) + f" w{i % 7} W{i}" for i in range(60)] + [None, "", "new words", "x " * 9000]
     docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 5 = 0 as held_out")
-    monkeypatch.setattr(class_model, "HELD", 26)  # the other words are joined
+    monkeypatch.setattr(class_model, "LEAST", 6)  # the other words are joined
     rows = class_model.score(docs, *class_model.train(docs.where("not held_out"))).collect()
     tokens = [[*(t or "").encode().lower().split(), b""] for t in texts]
     counts = Counter(w for i, words in enumerate(tokens) if i % 5 for w in words)
@@ -66,6 +66,21 @@ def test_class_model_counts_and_scores(spark, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_every_word_is_clustered_by_its_direct_neighbours(spark, monkeypatch):
+    """Made-up texts in which ordinary words of two kinds take turns."""
+    monkeypatch.setattr(class_model, "CLASSES", 2)
+    rng, texts = np.random.default_rng(5), []
+    for i in range(600):
+        pairs = rng.integers(0, 1500, (40, 2))
+        texts.append(" ".join(f"a{x} b{y}" for x, y in pairs))
+    docs = documents(spark, texts)
+    model, counts = class_model.train(docs)
+    assert len(model.held) > 2900
+    rows = spark.createDataFrame([(0, "a7 b8 a9 b10", True), (1, "a7 a9 b8 b10", True)], "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in class_model.score(rows, model, counts).collect()}
+    assert score[0] > score[1] + 2
+
+
 def test_no_single_move_improves_the_classes():
     rng = np.random.default_rng(2)
     pairs = rng.poisson(rng.gamma(0.3, 8, (16, 16))).astype(float)
