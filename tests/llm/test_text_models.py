@@ -48,6 +48,14 @@ def test_quality_keeps_text_like_the_trusted(spark):
     assert sum(r.kept for r in unlearned) == 220
 
 
+def test_rare_languages_have_their_own_limit(spark):
+    """Made-up texts; one in 20 is French, and far more are trusted than train the model."""
+    rows = [(i, sentence("en" if i % 20 else "fr", i), "en" if i % 20 else "fr") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    assert set(quality.train(docs, labels, sample=600).limits) == {"en", "fr"}
+
+
 def test_class_model_counts_and_scores(spark, monkeypatch):
     texts = [sentence(("en", "fr")[i % 2], i) + f" w{i % 7} W{i}" for i in range(60)] + [None, "", "new words", "x " * 9000]
     docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 5 = 0 as held_out")
