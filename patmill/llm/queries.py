@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmill.llm import (
-    block_labeller, bpe, class_model, decontaminate, language_id, pivot_index, quality, simhash, token_counts,
-    url_trust)
+    block_labeller, bpe, class_model, decontaminate, language_id, pivot_index, quality, simhash, spelling,
+    token_counts, url_trust, whitening)
 from patmill.session import fresh_path
 
 
@@ -95,3 +95,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, without what surrounds the article."""
     return block_labeller.extract(_table(spark, folder, "pages"))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The more frequent spelling of every word, on texts with a known share of added slips."""
+    return spelling.variants(spelling.word_counts(_table(spark, folder, "documents"), reader=spelling.with_slips))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors in four uncorrelated coordinates of equal variance, with checks of the fit."""
+    return whitening.whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
