@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patmill.llm import (
-    block_labeller, bpe, class_model, decontaminate, language_id, pivot_index, quality, simhash, spelling,
-    token_counts, url_trust, whitening)
+    block_labeller, bpe, class_model, decontaminate, language_id, pivot_index, quality, repeats, simhash,
+    spelling, token_counts, url_trust, whitening)
 from patmill.session import fresh_path
 
 
@@ -105,3 +105,9 @@ def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The vectors in four uncorrelated coordinates of equal variance, with checks of the fit."""
     return whitening.whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand more than once."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"), length=400, keep_first=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
