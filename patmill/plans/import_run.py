@@ -45,8 +45,8 @@ PRE_LABEL_REQUIRED = [c for c in required_columns("patents")
                       if c not in ("label", "accession_number", "document_type")]
 
 
-# Outputs written beside the tables of each batch.
-AUDIT_OUTPUTS = ["import_log", "unmatched_codes", "diagnostics", "summary"]
+# Outputs written beside the tables of each batch; the last one only where rejected records are kept.
+AUDIT_OUTPUTS = ["import_log", "unmatched_codes", "diagnostics", "summary", "positions"]
 
 
 def new_batch_id(run_ts: datetime) -> str:
@@ -220,12 +220,15 @@ class ImportPlan:
     # Running -----------------------------------------------------------------------
 
     def run(self, target: ParquetTarget, batch_id: str | None = None,
-            stop_after: int | None = None) -> dict:
+            stop_after: int | None = None, keep_rejected: bool = False,
+            replayed: list[str] | None = None) -> dict:
         """Write the batch with its audit outputs, then commit it.
 
         Without a batch ID the run is a new batch; pass the ID of an earlier
-        one only to retry it. Returns the batch ID, the tables written and the
-        folder of each audit output.
+        one only to retry it. With ``keep_rejected`` the rejected records wait
+        in the target for a replay; ``replayed`` are the attempts whose waiting
+        records this run took as input. Returns the batch ID, the tables
+        written and the folder of each audit output.
         """
         batch_id = batch_id or self.batch_id or new_batch_id(self.run_ts)
         # Validation feeds numbering, diagnostics and the summary, and the numbered
@@ -236,7 +239,8 @@ class ImportPlan:
         try:
             tables = self.tables()
             attempt = target.write_batch(batch_id, tables, stop_after=stop_after, numbers=self.last_numbers(),
-                                         audit=lambda attempt: self._write_audit(target, attempt))
+                                         audit=lambda attempt: self._write_audit(target, attempt, keep_rejected),
+                                         replayed=replayed)
         finally:
             numbered.unpersist()
             validated.unpersist()
@@ -251,11 +255,15 @@ class ImportPlan:
         return (self.prefix, self.first_label - 1 if row[0] is None else row[0],
                 self.first_author - 1 if row[1] is None else row[1])
 
-    def _write_audit(self, target: ParquetTarget, attempt: str) -> None:
+    def _write_audit(self, target: ParquetTarget, attempt: str, keep_rejected: bool) -> None:
         self.write_import_log(target.audit_path(attempt, "import_log"))
         self.write_unmatched_codes(target.audit_path(attempt, "unmatched_codes"))
         self.diagnostics().write.parquet(target.audit_path(attempt, "diagnostics"))
         self.summary().write.parquet(target.audit_path(attempt, "summary"))
+        if keep_rejected:
+            target.keep_waiting(attempt, expand_copies(self.validated().where(F.col("reason").isNotNull())))
+            (self.patents().select("label", F.col("patent_number").alias("publication_number"), *POSITION)
+             .write.parquet(target.audit_path(attempt, "positions")))
 
 
 def reject_message() -> F.Column:

@@ -27,6 +27,12 @@ def _schema(*fields: tuple[str, T.DataType, bool]) -> T.StructType:
 
 I, L, TS, D = T.IntegerType(), T.LongType(), T.TimestampType(), T.DateType()
 
+# A rejected record as delivered, with the reason.
+REJECTED = T.StructType([
+    *_schema(("file_name", S, True), ("file_idx", I, True), ("family_pos", L, True), ("patent_pos", I, True),
+             ("exported_at", TS, True)).fields,
+    *RECORD.fields, T.StructField("reason", S)])
+
 # Target tables; the third element is False for columns the target requires.
 TARGET = {
     "patents": _schema(

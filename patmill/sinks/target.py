@@ -5,6 +5,10 @@ tables and audit outputs into partitions of its own, and is published by one
 appended row in a small ``_batches`` table. Readers select the latest committed
 attempt of each batch: an attempt that stopped part way stays invisible, and a
 retry replaces all tables of its batch at once.
+
+Rejected records can be kept with a batch, to import them once their lookups
+were corrected. A commit that replays them names the attempts it took them
+from, so they leave the waiting list at the moment their rows appear.
 """
 
 from __future__ import annotations
@@ -18,18 +22,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from patmill.schemas import TARGET, WRITE_ORDER
+from patmill.operators.target import conform_to_target
+from patmill.schemas import REJECTED, TARGET, WRITE_ORDER
 
 BATCHES = "_batches"
+WAITING = "_waiting"
 # Numbers used up to a commit, so that the next import need not read the tables.
 COMMIT = ("batch_id string, attempt string, committed_at timestamp, "
-          "prefix string, last_label long, last_author_id long")
+          "prefix string, last_label long, last_author_id long, replayed array<string>")
 
 
 class ImportInterrupted(RuntimeError):
     """Raised when a run is told to stop after some tables, to exercise recovery."""
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``, empty before its first write; any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class ParquetTarget:
     """A folder of partitioned Parquet tables with a commit table."""
 
@@ -46,10 +62,7 @@ class ParquetTarget:
 
     def commits(self) -> DataFrame:
         """The latest commit of each batch (empty before the first one)."""
-        try:
-            rows = self.spark.read.schema(COMMIT).parquet(self.path(BATCHES))
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT)
+        rows = read_or_empty(self.spark, self.path(BATCHES), COMMIT)
         latest = F.max_by(F.struct(*rows.columns), F.struct("committed_at", "attempt"))
         return rows.groupBy(F.col("batch_id").alias("_batch")).agg(latest.alias("_c")).select("_c.*")
 
@@ -70,13 +83,26 @@ class ParquetTarget:
         """Rows of committed attempts only, with their ``batch_id``."""
         schema = T.StructType([*TARGET[table].fields, T.StructField("batch_id", T.StringType()),
                                T.StructField("attempt", T.StringType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            df = self.spark.createDataFrame([], schema)
+        df = read_or_empty(self.spark, self.path(table), schema)
         latest = self.commits().select("batch_id", "attempt")
         return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
+    def keep_waiting(self, attempt: str, rejected: DataFrame) -> None:
+        """Keep an attempt's rejected records for a replay; they count once the attempt commits."""
+        (conform_to_target(rejected, REJECTED).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("attempt").parquet(self.path(WAITING)))
+
+    def waiting_attempts(self) -> list[str]:
+        """Committed attempts whose rejected records were not replayed yet: one ID per batch since the last replay."""
+        commits = self.commits()
+        replayed = commits.select(F.explode("replayed").alias("attempt"))
+        return [row.attempt for row in commits.join(replayed, "attempt", "left_anti").select("attempt").collect()]
+
+    def waiting(self, attempts: list[str] | None = None) -> DataFrame:
+        """Rejected records, each with its latest reason, that wait for a replay (or those of ``attempts``)."""
+        rows = read_or_empty(self.spark, self.path(WAITING), T.StructType([*REJECTED.fields, T.StructField("attempt", T.StringType())]))
+        return rows.where(F.col("attempt").isin(self.waiting_attempts() if attempts is None else attempts)).drop("attempt")
+
     def history(self) -> DataFrame:
         """Per committed batch and target table: ``batch_id``, ``committed_at``, ``table``, ``rows``.
 
@@ -97,12 +123,13 @@ class ParquetTarget:
 
     def write_batch(self, batch_id: str, tables: dict[str, DataFrame], stop_after: int | None = None,
                     audit: Callable[[str], None] | None = None,
-                    numbers: tuple[str, int, int] | None = None) -> str:
+                    numbers: tuple[str, int, int] | None = None, replayed: list[str] | None = None) -> str:
         """Write every table, parents first, then the audit outputs, then commit; return the attempt.
 
         ``audit`` is called with the attempt's ID and writes its outputs under
         ``audit_path``. ``numbers`` are the label prefix, the last label number
         and the last author ID of the batch; later imports continue after them.
+        ``replayed`` are attempts whose waiting records this batch takes over.
         ``stop_after`` stops the run after that many tables, before the commit,
         as a crash would.
         """
@@ -118,7 +145,7 @@ class ParquetTarget:
             written += 1
         if audit is not None:
             audit(attempt)
-        commit = (batch_id, attempt, datetime.now(), *(numbers or (None, None, None)))
+        commit = (batch_id, attempt, datetime.now(), *(numbers or (None, None, None)), replayed)
         self.spark.createDataFrame([commit], COMMIT).write.mode("append").parquet(self.path(BATCHES))
         return attempt
 
