@@ -82,5 +82,7 @@ def test_suffix_order_and_nearest_smaller_values():
         max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(200)]
     text = rng.integers(97, 99, 300).astype(np.uint8)
     at, data = np.arange(300 - 12 + 1), text.tobytes()
-    expected = [data[i:i + 12] in {data[j:j + 12] for j in range(i)} for i in at]
-    assert repeats.has_previous_factor(text, at, 12).tolist() == expected
+    strings = [data[i:i + 12] for i in at]
+    earlier, later = repeats.has_previous_factor(text, at, 12)
+    assert earlier.tolist() == [s in strings[:i] for i, s in enumerate(strings)]
+    assert later.tolist() == [s in strings[i + 1:] for i, s in enumerate(strings)]
