@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern never matches across the start of a run of white space, so a text may be cut there.
 _CUT = re.compile(r"(?<=\S)[ \n]")
+#: White space as the split pattern understands it.
+SPACE = "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+#: Runs of white space that the split pattern is not given: it stops on very long ones.
+LONG_SPACE = re.compile(SPACE + "{10000,}")
 
 
 @cache
-def encoding(rank_file: str) -> tiktoken.Encoding:
+def encoding(rank_file: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The encoding of a local rank file (a base64 token and its rank on each line)."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(rank_file, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(rank_file, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def parts(text: str, size: int = 1 << 18) -> Iterator[str]:
@@ -37,11 +41,25 @@ def parts(text: str, size: int = 1 << 18) -> Iterator[str]:
         start = end
 
 
+def matches(part: str) -> Iterator[tuple[str, bool]]:
+    """Cut a text around its very long runs of white space; the flag tells that a piece is one match of the pattern.
+
+    A run is one match, but for its last character where more text follows.
+    """
+    start = 0
+    for run in LONG_SPACE.finditer(part):
+        end = run.end() - (run.end() < len(part))
+        yield part[start:run.start()], False
+        yield part[run.start():end], True
+        start = end
+    yield part[start:], False
+
+
 def encode(text: str | None, rank_file: str) -> bytes:
     """Token IDs of a text as little-endian unsigned 32-bit integers; empty for null."""
-    tokens = encoding(rank_file)
-    return b"".join(tokens.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes()
-                    for part in parts(text or ""))
+    return b"".join(
+        encoding(rank_file, "(?s:.+)" if whole else PATTERN).encode_to_numpy(piece, disallowed_special=()).astype("<u4").tobytes()
+        for part in parts(text or "") for piece, whole in matches(part))
 
 
 def decode(ids: bytes | None, rank_file: str) -> bytes:

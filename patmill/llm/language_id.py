@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 PLACES = 1 << 15
 #: Name of the language of texts without letters.
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
@@ -37,19 +34,22 @@ def fit(present: np.ndarray, languages: list[str], landmarks: int = 300, ridge:
     these are linear in the n-grams, the weights of the landmarks are summed per n-gram once.
     """
     names = sorted(set(languages))
-    scaled = present.astype(np.float32)
-    scaled /= np.sqrt(scaled.sum(axis=1, keepdims=True).clip(1))
-    chosen = scaled[np.linspace(0, len(scaled) - 1, min(landmarks, len(scaled))).astype(int)]
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        return rows / np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32).clip(1))
+
+    chosen = scaled(present[np.linspace(0, len(present) - 1, min(landmarks, len(present))).astype(int)])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     project = vectors[:, kept] / np.sqrt(values[kept])
-    features = (scaled @ chosen.T) @ project
+    # A few rows at a time, as the scaled ones take four times the memory.
+    features = np.concatenate([scaled(present[i:i + 256]) @ chosen.T for i in range(0, len(present), 256)]) @ project
     wanted = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
     weights = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ wanted)
     return (chosen.T @ (project @ weights)).astype(np.float32)
 
 
-def train(labelled: DataFrame, sample: int = 800) -> tuple[list[str], np.ndarray]:
+def train(labelled: DataFrame, sample: int = 2000) -> tuple[list[str], np.ndarray]:
     """Learn from about ``sample`` rows of ``text`` and ``lang``, as many of each language.
 
     Rows are chosen by the hash of ``doc_id``; only their n-grams reach the driver, as 4 KB each.
@@ -99,7 +99,7 @@ def language_of(text: Column, names: list[str], weights: np.ndarray) -> Column:
             output = present @ shared.value / np.sqrt(present.sum(axis=1, keepdims=True).clip(1))
             odds = np.exp(4 * (output - output.max(axis=1, keepdims=True, initial=-9)))
             for value, row in zip(some, odds):
-                known = bool(names) and _LETTER.search(value)
+                known = bool(names) and any(map(str.isalpha, value))
                 langs.append(names[int(row.argmax())] if known else UNKNOWN)
                 scores.append(float(row.max() / row.sum()) if known else 0.0)
         return pd.DataFrame({"lang": langs, "score": scores})

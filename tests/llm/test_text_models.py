@@ -18,7 +18,7 @@ def sentence(lang, seed):
 
 def test_language_of_unseen_and_odd_texts(spark):
     rows = [(i, sentence(lang, i), lang, "s", 1) for i in range(120) for lang in [("en", "fr")[i % 2]]]
-    rows += [(200, None, "en", "s", 0), (201, "12 %% 3", None, "s", 0), (202, "", "fr", "s", 0), (203, sentence("fr", 9) * 40_000, None, "s", 0)]
+    rows += [(200, None, "en", "s", 0), (201, "12 %% 3 ½²①", None, "s", 0), (202, "", "fr", "s", 0), (203, sentence("fr", 9) * 40_000, None, "s", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     names, weights = language_id.train(docs.where("doc_id < 80 or doc_id >= 200"))
     found = docs.select("doc_id", "lang", language_id.language_of(F.col("text"), names, weights).alias("f")).collect()

@@ -1,4 +1,6 @@
 import os
+import random
+import re
 
 import numpy as np
 import pytest
@@ -30,6 +32,18 @@ def test_encoding_equals_the_library_and_decodes_exactly(spark, folder, monkeypa
     assert bpe.encode_documents(documents(spark, []), ranks).count() == 0
 
 
+def test_long_runs_of_white_space(folder, monkeypatch):
+    ranks = f"{folder}/byte_bpe_multi_50k.tiktoken"
+    for text in (" " * 1_200_000 + "x", "a" + "\n \u3000" * 400_000):
+        assert bpe.decode(bpe.encode(text, ranks), ranks) == text.encode()
+    monkeypatch.setattr(bpe, "LONG_SPACE", re.compile(bpe.SPACE + "{3,}"))
+    rng = random.Random(4)
+    for _ in range(300):
+        text = "".join(rng.choices([" ", "\n", "\t", "\x85", "\x1c", "\u3000", "a", "é", "1", ".", "'s"], k=rng.randint(0, 40)))
+        expected = bpe.encoding(ranks).encode_ordinary(text)
+        assert np.frombuffer(bpe.encode(text, ranks), "<u4").tolist() == expected
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counts_equal_the_library(spark, folder, scratch, name):
     path = f"{folder}/{name}"
