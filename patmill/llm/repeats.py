@@ -10,8 +10,8 @@ sorting the whole collection:
 2. Stretches that recur as a whole need no closer look.
 3. The others are compared within the group that shares a position's surroundings: their strings are
    put in suffix order, where the previous and next smaller text positions give the longest previous
-   factor of each. Groups too large for one task are dealt out in blocks; what a block holds once is
-   compared with the other blocks by digest.
+   factor of each. Groups too large for one task are dealt out in blocks; what stands alone in its
+   block is compared with the other blocks by digest, a few neighbouring strings at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ from patmill.session import stable
 CHUNK = 1 << 21
 #: Stretches whose strings are put in suffix order together.
 BLOCK = 2000
+#: Neighbouring strings that are first compared between blocks by what they have in common.
+NEIGHBOURS = 14
+#: Rows that a task holds before it hands them on.
+HELD_ROWS = 20_000
 _GRAM = 8
 
 
@@ -65,29 +69,38 @@ def _stretch_rows(length: int):
     """Rows of stretches: digests of the picked position's surroundings and of the whole stretch."""
     common = length - _window(length) + 1
 
+    def digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.fromiter((xxhash.xxh3_64_intdigest(data[i:j]) for i, j in zip(starts.tolist(), ends.tolist())),
+                           np.uint64, len(starts)).view(np.int64)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                data = batch.column(2)[i].as_py() or b""
+            held, size = [], 0
+            for i, text in enumerate(batch.column(2)):
+                data = text.as_py()
                 for starts, counts, picked in stretches(data, length):
-                    near = np.fromiter((xxhash.xxh3_64_intdigest(data[p:p + common]) for p in picked.tolist()),
-                                       np.uint64, len(picked)).view(np.int64)
-                    whole = np.fromiter((xxhash.xxh3_64_intdigest(data[s:s + n - 1 + length])
-                                         for s, n in zip(starts.tolist(), counts.tolist())),
-                                        np.uint64, len(starts)).view(np.int64)
+                    near = digests(data, picked, picked + common)
+                    whole = digests(data, starts, starts + counts - 1 + length)
                     # Text that repeats itself at once, such as a long line, gives one row.
                     new = np.flatnonzero(np.diff(near, prepend=~near[:1]) | np.diff(whole, prepend=~whole[:1]))
-                    times = np.diff(new, append=len(near))
-                    same = pa.array(np.full(len(new), i))
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": batch.column(0).take(same), "digest": batch.column(1).take(same),
-                        "start": starts[new], "strings": counts[new].astype(np.int32), "times": times.astype(np.int32),
-                        "near": near[new], "whole": whole[new]})
+                    held.append((np.full(len(new), i), starts[new], counts[new], picked[new],
+                                 np.diff(new, append=len(near)), near[new], whole[new]))
+                    size += len(new)
+                if held and (size > HELD_ROWS or i == batch.num_rows - 1):
+                    row, *columns = map(np.concatenate, zip(*held))
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                        *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64())))],
+                        ["doc_id", "digest", "start", "strings", "picked", "times", "near", "whole"])
+                    held, size = [], 0
     return rows
 
 
 def suffix_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
-    """Rank of every position by its next bytes, and how many bytes: the most by doubling up to ``length``."""
+    """Rank of every position by its next bytes, and how many bytes: at least half of ``length``.
+
+    Ranks by some bytes give ranks by twice or three times as many, as three small ranks fit a number.
+    """
     width = _GRAM if length >= _GRAM else 1
     padded = np.append(text, np.zeros(width, np.uint8))
     key = np.zeros(len(text), np.uint64)
@@ -95,10 +108,14 @@ def suffix_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
         key = (key << np.uint64(8)) | padded[i:i + len(text)]
     while True:
         ranks = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        if 2 * width > length:
+        if 2 * width >= length:
             return ranks, width
-        key = (ranks << np.uint64(32)) | np.append(ranks[width:], np.zeros(min(width, len(ranks)), np.uint64))
-        width *= 2
+        times, bits = (3, 21) if len(text) < 1 << 21 and 3 * width <= length else (2, 32)
+        key = ranks.copy()
+        for shift in range(width, times * width, width):
+            key <<= np.uint64(bits)
+            key[:max(len(key) - shift, 0)] |= ranks[shift:]
+        width *= times
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -111,22 +128,26 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def has_previous_factor(text: np.ndarray, at: np.ndarray, length: int, later: bool = False) -> np.ndarray:
-    """Whether the string of ``length`` bytes at each position of ``at`` also starts at an earlier one.
+def has_previous_factor(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the string of ``length`` bytes at each rising position ``at`` also starts at an earlier, at a later one.
 
     In suffix order, the longest match before a position is with the nearest smaller position on
-    either side. With ``later``, matches after the position are looked for instead.
+    either side, and the longest match after it with the nearest larger one.
     """
     ranks, width = suffix_ranks(text, length)
     prefix = (ranks[at] << np.uint64(32)) | ranks[at + length - width]
-    order = np.lexsort((at, prefix))
-    positions, prefix = (-at[order] if later else at[order]), prefix[order]
-    before = previous_smaller(positions)
-    after = len(at) - 1 - previous_smaller(positions[::-1])[::-1]
-    matched = np.zeros(len(at), bool)
-    matched[order] = ((before >= 0) & (prefix[before] == prefix)) | (
-        (after < len(at)) & (prefix[np.minimum(after, len(at) - 1)] == prefix))
-    return matched
+    order = np.argsort(prefix, kind="stable")
+    prefix = prefix[order]
+
+    def matched(positions: np.ndarray) -> np.ndarray:
+        before = previous_smaller(positions)
+        after = len(at) - 1 - previous_smaller(positions[::-1])[::-1]
+        found = np.empty(len(at), bool)
+        found[order] = ((before >= 0) & (prefix[before] == prefix)) | (
+            (after < len(at)) & (prefix[np.minimum(after, len(at) - 1)] == prefix))
+        return found
+
+    return matched(at[order]), matched(-at[order])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -151,20 +172,31 @@ def _compare(length: int, keep_first: bool):
         within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         at = np.repeat(np.cumsum(sizes) - sizes, counts) + within
         text = np.frombuffer(data, np.uint8)
-        earlier = has_previous_factor(text, at, length)
-        repeated = earlier if keep_first else earlier | has_previous_factor(text, at, length, later=True)
+        earlier, later = has_previous_factor(text, at, length)
+        repeated = earlier if keep_first else earlier | later
         first = np.flatnonzero(repeated & ((within == 0) | ~np.roll(repeated, 1)))
         last = np.flatnonzero(repeated & (np.roll(within == 0, -1) | ~np.roll(repeated, -1)))
+        # What stands alone in a block of a split group, by distance from the picked position.
         alone = np.flatnonzero(~earlier & table.column("split").to_numpy()[row])
-        digests = [xxhash.xxh3_128_digest(data[i:i + length]) for i in at[alone].tolist()]
-        chosen = np.concatenate((first, alone))
+        picked = np.cumsum(sizes) - sizes + table.column("picked").to_numpy() - table.column("start").to_numpy()
+        part = (picked[row[alone]] - at[alone]) // NEIGHBOURS
+        new = np.flatnonzero((np.diff(row[alone], prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        bounds = [(p - k * NEIGHBOURS, p - (k + 1) * NEIGHBOURS + 1 + length)
+                  for p, k in zip(picked[row[alone[new]]].tolist(), part[new].tolist())]
+        ends = pa.array(np.append(new, len(alone)), pa.int32())
+        starts = table.column("start").to_numpy()[row] + within
+        strings = pa.StructArray.from_arrays([
+            pa.array(starts[alone]), pa.array([xxhash.xxh3_128_digest(data[i:i + length]) for i in at[alone].tolist()], pa.binary())],
+            ["start", "string"])
+        chosen = np.concatenate((first, alone[new]))
         taken = pa.array(row[chosen])
+        nothing = [None] * len(first)
         return pa.RecordBatch.from_pydict({
             "doc_id": table.column("doc_id").combine_chunks().take(taken),
-            "digest": table.column("digest").combine_chunks().take(taken),
-            "start": table.column("start").to_numpy()[row[chosen]] + within[chosen],
-            "strings": np.concatenate((last - first + 1, np.ones(len(alone), np.int64))),
-            "string": pa.array([None] * len(first) + digests, pa.binary())})
+            "digest": table.column("digest").combine_chunks().take(taken), "start": starts[chosen],
+            "strings": np.concatenate((last - first + 1, np.zeros(len(new), np.int64))),
+            "common": pa.array(nothing + [xxhash.xxh3_128_digest(data[i:j]) for i, j in bounds], pa.binary()),
+            "alone": pa.concat_arrays([pa.nulls(len(first), pa.list_(strings.type)), pa.ListArray.from_arrays(ends, strings)])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _blocks(batches):
@@ -176,14 +208,20 @@ def _cut(length: int):
     """The bytes of each wanted stretch of a text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, size = [], 0
             for i in range(batch.num_rows):
-                data, wanted = batch.column(2)[i].as_py(), batch.column(3)[i].values
-                start, strings, near = wanted.flatten()
-                same = pa.array(np.full(len(wanted), i))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).take(same), "digest": batch.column(1).take(same), "start": start, "near": near,
+                data = batch.column(2)[i].as_py()
+                start, strings, picked, near = batch.column(3)[i].values.flatten()
+                same = pa.array(np.full(len(start), i))
+                held.append(pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column(0).take(same), "digest": batch.column(1).take(same), "start": start,
+                    "picked": picked, "near": near,
                     "text": pa.array([data[s:s + n - 1 + length] for s, n in zip(start.to_pylist(), strings.to_pylist())],
-                                     pa.binary())})
+                                     pa.binary())}))
+                size += len(start)
+                if size > HELD_ROWS or i == batch.num_rows - 1:
+                    yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                    held, size = [], 0
     return cut
 
 
@@ -204,13 +242,13 @@ def repeated_strings(texts: DataFrame, length: int, keep_first: bool) -> DataFra
     columns = ["doc_id", "digest", "start", "strings"]
 
     found = texts.where(F.octet_length("text") >= length).select("doc_id", "digest", "text").mapInArrow(
-        _stretch_rows(length), f"{place}, strings int, times int, near long, whole long")
+        _stretch_rows(length), f"{place}, strings int, picked long, times int, near long, whole long")
     shared = (found.groupBy("near").agg(F.sum("times").alias("n"), (F.min("whole") != F.max("whole")).alias("differs"))
               .where("n > 1").select("near", "differs"))
     found = stable(found.join(shared, "near"))
 
     wholes = stable(found.groupBy("near", "whole").agg(
-        F.sum("times").alias("n"), F.min(F.struct("doc_id", "digest", "start", "strings")).alias("first"),
+        F.sum("times").alias("n"), F.min(F.struct("doc_id", "digest", "start", "strings", "picked")).alias("first"),
         F.first("differs").alias("differs")))
     copies = found.join(wholes.where("n > 1").select("near", "whole", "first"), ["near", "whole"])
     is_first = here == F.struct("first.doc_id", "first.digest", "first.start")
@@ -219,25 +257,28 @@ def repeated_strings(texts: DataFrame, length: int, keep_first: bool) -> DataFra
                            (F.col("strings") * F.col("times") - kept).cast("long").alias("strings")).where("strings > 0")
 
     partly = wholes.where("differs").select("near", "first.*")
-    wanted = partly.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "strings", "near")).alias("wanted"))
+    wanted = partly.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "strings", "picked", "near")).alias("wanted"))
     cut = _with_texts(texts, wanted, "inner").select("doc_id", "digest", "text", "wanted").mapInArrow(
-        _cut(length), f"{place}, near long, text binary")
+        _cut(length), f"{place}, picked long, near long, text binary")
     large = stable(partly.groupBy("near").count().where(F.col("count") > BLOCK)
                    .select("near", F.ceil(F.col("count") / BLOCK).alias("parts")))
     part = F.pmod(F.xxhash64("digest", "start"), F.col("parts"))
     compared = stable(
         cut.join(large, "near", "left")
-        .select("doc_id", "digest", "start", "text", F.col("parts").isNotNull().alias("split"),
+        .select("doc_id", "digest", "start", "picked", "text", F.col("parts").isNotNull().alias("split"),
                 F.xxhash64("near", F.coalesce(part, F.lit(0))).alias("block"))
         .repartition("block").sortWithinPartitions("block", "doc_id", "digest", "start")
-        .mapInArrow(_compare(length, keep_first), f"{place}, strings long, string binary"))
-
-    single = compared.where("string is not null")
-    across = single.join(single.groupBy("string").agg(F.count("start").alias("n"), F.min(here).alias("first"))
-                         .where("n > 1"), "string")
+        .mapInArrow(_compare(length, keep_first), f"{place}, strings long, common binary, alone array<struct<start: long, string: binary>>"))
+
+    apart = compared.where("common is not null")
+    apart = (apart.join(apart.groupBy("common").count().where(F.col("count") > 1).select("common"), "common")
+             .select("doc_id", "digest", F.explode("alone").alias("own"))
+             .select("doc_id", "digest", "own.*", F.lit(1).cast("long").alias("strings")))
+    across = apart.join(apart.groupBy("string").agg(F.count("start").alias("n"), F.min(here).alias("first"))
+                        .where("n > 1"), "string")
     if keep_first:
         across = across.where(here != F.col("first"))
-    return (copies.unionByName(compared.where("string is null").select(columns))
+    return (copies.unionByName(compared.where("common is null").select(columns))
             .unionByName(across.select(columns)))
 
 
