@@ -53,28 +53,27 @@ def integer_vectors(vectors: DataFrame, steps: int = 256, column: str = "embeddi
         "x", F.transform(entries, lambda c: F.floor(c * steps).cast("long")))
 
 
-def _summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+#: Tasks that add up the sums of all others.
+ADDERS = 16
+
+
+def _summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: type = float) -> np.ndarray:
     """Sum over all vectors ``x`` of what ``part`` returns for a block of them, a small matrix of ``kind``.
 
-    Each task adds up its own blocks; Spark sums the entries. Their number depends on the length of a
-    vector only, so the driver receives one matrix.
+    Each task adds up its own blocks, a few tasks add those sums, and the driver adds the few.
     """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                block = part(_matrix(batch.column(0)))
-                total = block if total is None else total + block
-        if total is not None:
-            total = np.atleast_2d(total)
-            i, j = np.indices(total.shape)
-            yield pa.RecordBatch.from_pydict({"i": i.ravel().astype(np.int32), "j": j.ravel().astype(np.int32),
-                                              "v": total.ravel()})
+        total = sum(part(_matrix(batch.column(0))) for batch in batches if batch.num_rows)
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(sums.as_py(), kind) for batch in batches for sums in batch.column(0))
+        if not np.isscalar(total):
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
 
-    sums = rows.select("x").mapInArrow(partial, f"i int, j int, v {kind}").groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
-    out = np.zeros((sums["i"].max() + 1, sums["j"].max() + 1), np.int64 if kind == "long" else float)
-    out[sums["i"], sums["j"]] = sums["v"]
-    return out
+    sums = rows.select("x").mapInArrow(partial, "sums binary").repartition(ADDERS).mapInArrow(added, "sums binary").collect()
+    return sum(np.frombuffer(row.sums, kind) for row in sums)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -127,7 +126,7 @@ def fit(rows: DataFrame, components: int = 4) -> Whitening | None:
     """
     if rows.isEmpty():
         return None
-    first = _summed(rows, lambda x: np.append(x.sum(0), len(x)), "long")[0]
+    first = _summed(rows, lambda x: np.append(x.sum(0), len(x)), np.int64)
     sums, n = first[:-1], int(first[-1])
     mean = sums / n
 
@@ -135,7 +134,7 @@ def fit(rows: DataFrame, components: int = 4) -> Whitening | None:
         centred = x - mean
         return centred.T @ centred
 
-    covariance = _summed(rows, scatter) / n
+    covariance = _summed(rows, scatter).reshape(len(mean), -1) / n
     rotated = orthogonal_columns(pivoted_cholesky(covariance))
     eigenvalues = (rotated ** 2).sum(0)
     order = np.argsort(-eigenvalues, kind="stable")[:components]
@@ -153,7 +152,7 @@ def identity_error(rows: DataFrame, fitted: Whitening) -> float:
         white = fitted.apply(x)
         return white.T @ white
 
-    return float(np.abs(_summed(rows, scatter) / fitted.n - np.eye(k)).max())
+    return float(np.abs(_summed(rows, scatter).reshape(k, k) / fitted.n - np.eye(k)).max())
 
 
 def whiten(vectors: DataFrame, components: int = 4, column: str = "embedding") -> DataFrame:
