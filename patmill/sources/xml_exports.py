@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patmill.functions.xml_text import families_of, xml_problem
+from patmill.functions.xml_text import as_utf8, expanded_families_of, families_of, xml_problem
 
 
 S = T.StringType()
@@ -180,6 +180,7 @@ def read_whole_files(spark, paths: list[str]) -> DataFrame:
     """Patent records of export files, none from a file that is not well-formed.
 
     Such a file gives one row of NULLs whose ``patent_pos`` is ``UNREADABLE``.
+    Files are read in the encoding they declare, with the entities they declare.
     Only families directly inside the root count. A file is checked as a whole,
     so one task reads it; ``read_export_files`` spreads a large file over tasks
     but imports what it can of a damaged one. ``file_idx`` is the position in ``paths``.
@@ -195,9 +196,10 @@ def read_whole_files(spark, paths: list[str]) -> DataFrame:
 def _families_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(*batch.columns):
-            data = content.as_py()
+            data = as_utf8(content.as_py())
             # An unclosed family stands for a damaged file.
-            found = ["<Family>"] if xml_problem(data) else families_of(data)
+            found = (["<Family>"] if xml_problem(data) else
+                     expanded_families_of(data) if b"<!DOCTYPE" in data else families_of(data))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([path.as_py()] * len(found), pa.string()), pa.array(range(len(found)), pa.int64()),
                  pa.array(found, pa.string())], ["path", "family_pos", "xml"])
