@@ -57,5 +57,5 @@ def test_a_stopped_replay_leaves_the_list_as_it_was(spark, scratch, monkeypatch)
 def test_a_target_that_cannot_be_read_is_not_taken_for_an_empty_one(spark, scratch, tmp_path):
     (tmp_path / "target" / "_batches").mkdir(parents=True)
     (tmp_path / "target" / "_batches" / "part-0.parquet").write_text("damaged")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="part-0.parquet"):
         ParquetTarget(spark, f"{scratch}/target").last_numbers("PB")
