@@ -32,20 +32,26 @@ SIZE = PATH + WORDS + 4
 UNITS = 12
 
 
+def _path_places(tag: str, names: str) -> frozenset[int]:
+    """Places of an element's tag and names, and of their parts, in the path part of a block's vector."""
+    parts = (part for name in (tag, *names.split()) for part in (name, *re.split(r"[-_]+", name)))
+    return frozenset(crc32(part.encode("utf-8", "replace")) % PATH if len(part) < 40 else 0 for part in parts)
+
+
 class _Reader(HTMLParser):
     """Collects the text blocks of a page with the elements around them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        #: Open elements, each with the places of its own path's names in a block's vector.
+        self.open: list[tuple[str, frozenset[int]]] = []
+        self.blocks: list[tuple[frozenset[int], str, int]] = []
         self.text: list[str] = []
         self.linked = self.hidden = self.links = 0
 
     def flush(self) -> None:
         if text := _SPACE.sub(" ", "".join(self.text)).strip():
-            path = tuple(x for tag, names in self.open for x in (tag, *names.split()))
-            self.blocks.append((path, text, self.linked))
+            self.blocks.append((self.open[-1][1] if self.open else frozenset(), text, self.linked))
         self.text, self.linked = [], 0
 
     def _close(self, place: int) -> None:
@@ -70,12 +76,16 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.open.append((tag, names.lower()))
+            around = self.open[-1][1] if self.open else frozenset()
+            own = _path_places(tag, names.lower())
+            self.open.append((tag, around if own <= around else around | own))
             self.hidden += tag in HIDDEN
             self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # elements of HTML itself stay open in spite of the slash
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -91,8 +101,8 @@ class _Reader(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Text blocks in page order: tags and names around the block, its text, and its characters in links."""
+def read_blocks(html: str) -> list[tuple[frozenset[int], str, int]]:
+    """Text blocks in page order: places of the tags and names around the block, its text, and its characters in links."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
@@ -100,18 +110,11 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return reader.blocks
 
 
-@cache
-def _place(name: str, size: int) -> int:
-    return crc32(name.encode("utf-8", "replace")) % size
-
-
-def describe(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def describe(blocks: list[tuple[frozenset[int], str, int]]) -> np.ndarray:
     """A vector for each block: hashed path, hashed words, share of links, length, place in the page."""
     made = np.zeros((len(blocks), SIZE), np.float32)
     for i, (path, text, linked) in enumerate(blocks):
-        for name in path:
-            for part in (name, *re.split(r"[-_]+", name)):
-                made[i, _place(part, PATH) if len(part) < 40 else 0] = 1
+        made[i, list(path)] = 1
         words = _WORD.findall(text.lower())
         places = np.bincount([crc32(w.encode("utf-8", "replace")) % WORDS for w in words], minlength=WORDS)
         made[i, PATH:PATH + WORDS] = places / max(len(words), 1) ** 0.5 / 4

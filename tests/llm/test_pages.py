@@ -29,6 +29,15 @@ def test_labeller_on_unseen_pages():
     assert sum(text == main for text, (_, main) in zip(found, pages)) >= 95
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    assert [x[1] for x in block_labeller.read_blocks("<p>One <svg class='i'/> two <svg><path/><text>no</text></svg>words</p>")] == ["One two words"]
+
+
+def test_deeply_nested_pages_take_bounded_work_per_block():
+    blocks = block_labeller.read_blocks("<article>" + "<b class='x-y z'><p>word</p>" * 3000)
+    assert len(blocks) == 3000 and max(len(path) for path, _, _ in blocks) < 10
+
+
 def test_extraction_of_odd_pages(spark):
     page = ("<html><head><title>T</title><script>var t='</p>'</script></head><body><nav><ul><li><a>Home</a></ul></nav>"
             "<article><h1>A &amp; B</h1><p>One\n  <b>two</b><p>Three &eacute;" + "<p>more words here" * 30 + "</article><footer>&copy; x</footer>")
