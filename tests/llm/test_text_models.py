@@ -89,6 +89,26 @@ def test_every_word_is_clustered_by_its_direct_neighbours(spark, monkeypatch):
     assert score[0] > score[1] + 2
 
 
+def test_neighbours_of_frequent_words_are_counted_in_parts(spark, monkeypatch):
+    texts = [prose(200, i, 12) for i in range(30)] + [None, ""]
+    docs = documents(spark, texts)
+    hashed = F.udf(lambda text: class_model.word_keys((text or "").encode()).tolist(), "array<long>")
+    keys = [np.array(r[0]) for r in docs.select(hashed("text")).collect()]
+    known = np.setdiff1d(np.concatenate(keys), [class_model.END])
+    found = [class_model.numbered(np.append(class_model.END, x), known) for x in keys]
+    size = len(known) + 2
+    expected, frequency = np.zeros((size, size)), np.bincount(np.concatenate([x[1:] for x in found]), minlength=size)
+    for x in found:
+        np.add.at(expected, (x[:-1], x[1:]), 1)
+    group, best = np.append(np.arange(len(known)) % 3, [3, 4]), []
+    for share in (100, 400, 1 << 30):  # all words in parts, some, none
+        monkeypatch.setattr(class_model, "SHARE_OF_TASK", share)
+        near = class_model.Neighbours.count(docs, known, frequency)
+        assert (near.joint(np.arange(size), size) == expected).all()
+        best.append(near.best(group, near.joint(group, 5)).tolist())
+    assert best[0] == best[1] == best[2]
+
+
 def test_no_single_move_improves_the_classes():
     rng = np.random.default_rng(2)
     pairs = rng.poisson(rng.gamma(0.3, 8, (16, 16))).astype(float)
