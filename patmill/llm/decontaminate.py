@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from patmill.llm.words import pieces
 
-#: Steps of the random walk that is sampled; also the fewest words of an item that can be found.
+#: Steps of the random walk that is sampled; also the fewest words of an item that is found with edits.
 STEPS = 9
 #: Independent repetitions. Each finds an item with a fifth of its words edited about every third time.
 REPEATS = 14
+#: Further repetitions for items of fewer words than ``SHORT``, where an edit hits the sampled words more often.
+MORE, SHORT = 26, 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _FOUND = "array<struct<item_id: bigint, start: int, words: int, edits: int>>"
@@ -45,29 +47,54 @@ class Finder:
     step again after an edit, so that edit distance becomes Hamming distance of what the steps
     read. A repetition samples three of the steps; texts that agree there are compared exactly.
     It leaves out items where two of its steps read the same word, which common words would match.
+    Items too short for the walk are looked up by the hash of their whole word sequence.
     """
 
     def __init__(self, items: list[tuple[int, bytes]], allowed: float, seed: int = 11):
-        self.items = [(i, words) for i, text in items if len(words := word_keys(text)) >= STEPS]
+        self.items = [(i, words) for i, text in items if len(words := word_keys(text))]
         self.allowed, rng, self.walks = allowed, np.random.default_rng(seed), []
-        for _ in range(REPEATS if self.items else 0):
+        sizes = np.array([len(words) for _, words in self.items], np.int64)
+        for repeat in range(REPEATS + MORE):
+            some = np.flatnonzero((sizes >= STEPS) & ((sizes < SHORT) | (repeat < REPEATS)))
+            if not len(some):
+                continue
             shifts = rng.integers(8, 64, STEPS).astype(np.uint64)
             second, third = int(rng.integers(2, 5)), int(rng.integers(5, STEPS))
-            starts = np.array([int(x * (len(words) - STEPS + 1))
-                               for x, (_, words) in zip(rng.random(len(self.items)), self.items)])
+            starts = (rng.random(len(sizes)) * (sizes - STEPS + 1)).astype(np.int64)
             rows = []
-            for at, (_, words) in zip(starts, self.items):
-                one = self._walk(words, np.array([at]), shifts[:second])
+            for number in some:
+                words, at = self.items[number][1], starts[[number]]
+                one = self._walk(words, at, shifts[:second])
                 two = self._walk(words, one, shifts[second:third])
-                rows.append((*self._keys(words, np.array([at]), one, two)[:, 0], len({int(at), int(one[0]), int(two[0])}) == 3))
+                rows.append((*self._keys(words, at, one, two)[:, 0], len({int(at[0]), int(one[0]), int(two[0])}) == 3))
             keys, usable = np.array([r[:3] for r in rows]), np.array([r[3] for r in rows])
             order = np.flatnonzero(usable)
             order = order[np.argsort(keys[order, 2], kind="stable")]
             keys = keys[order]
-            tables = [np.zeros(1 << 20, bool) for _ in range(2)]
-            for table, column in zip(tables, keys.T):
-                table[column >> np.uint64(44)] = True
-            self.walks.append((shifts, (second, third), tables, keys[:, 2], order, starts))
+            tables = [self._marked(column) for column in keys.T[:2]]
+            self.walks.append((shifts, (second, third), tables, keys[:, 2], some[order], starts))
+        self.verbatim = []
+        for length in range(1, STEPS):
+            if len(some := np.flatnonzero(sizes == length)):
+                words = np.concatenate([self.items[number][1] for number in some])
+                keys = self._sequence(words, np.arange(len(some)) * length, length)
+                order = np.argsort(keys, kind="stable")
+                self.verbatim.append((length, self._marked(words[::length]), keys[order], some[order]))
+
+    @staticmethod
+    def _marked(keys: np.ndarray) -> np.ndarray:
+        """Table of the leading bits of some keys, to pass over most other keys."""
+        table = np.zeros(1 << 20, bool)
+        table[keys >> np.uint64(44)] = True
+        return table
+
+    @staticmethod
+    def _sequence(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        """Keys of the ``length`` words from each place."""
+        keys = np.zeros(len(at), np.uint64)
+        for step in range(length):
+            keys = (keys + words[at + step]) * _MIX
+        return keys
 
     @staticmethod
     def _walk(words: np.ndarray, at: np.ndarray, shifts: np.ndarray) -> np.ndarray:
@@ -97,6 +124,21 @@ class Finder:
                 yield order[low], at - starts[order[low]]
                 low = low + 1
 
+    def _copies(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items too short for the walk, and the first word of one copy in each text that holds them."""
+        for length, first, keys, order in self.verbatim:
+            at = np.flatnonzero(first[words[:max(0, ends[-1] - length + 1)] >> np.uint64(44)])
+            text = np.searchsorted(ends, at, side="right")
+            whole = at + length <= ends[text]
+            at, text = at[whole], text[whole]
+            found = self._sequence(words, at, length)
+            low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
+            while (some := low < high).any():
+                at, text, low, high = at[some], text[some], low[some], high[some]
+                one = np.unique(order[low] * len(ends) + text, return_index=True)[1]
+                yield order[low[one]], at[one]
+                low = low + 1
+
     def find(self, texts: list[bytes | None]) -> list[list[dict]]:
         """For each text the items it holds, with the best place of each."""
         found: list[dict[int, dict]] = [{} for _ in texts]
@@ -112,7 +154,7 @@ class Finder:
         return [[places[i] for i in sorted(places)] for places in found]
 
     def _verify(self, words: np.ndarray, ends: np.ndarray, found: list[dict[int, dict]]) -> None:
-        made = list(self._candidates(words))
+        made = [*self._candidates(words), *self._copies(words, ends)]
         if not made:
             return
         pairs = np.unique(np.stack([np.concatenate(x) for x in zip(*made)], axis=1), axis=0)
@@ -124,7 +166,7 @@ class Finder:
             best = found[text].get(number)
             if best and not best["edits"]:
                 continue
-            allowed = int(self.allowed * len(item))
+            allowed = int(self.allowed * len(item)) if len(item) >= STEPS else 0
             if at >= begin and at + len(item) <= end and (words[at:at + len(item)] == item).all():
                 cost, start = 0, at
             else:
@@ -163,8 +205,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, allowed: float = 0.2, b
 
     Returns ``doc_id``, ``item_id``, ``start`` (word of the document), ``words`` (of the item) and
     ``edits``; up to the share ``allowed`` of the item's words may be inserted, deleted or replaced.
-    Upper case and ASCII punctuation are ignored. Items of fewer than ``STEPS`` words are not
-    searched for, as common phrases hold them by chance. Null and empty texts hold nothing. A
+    Upper case and ASCII punctuation are ignored. Items of fewer than ``STEPS`` words are found
+    where all their words stand unchanged; common phrases may hold them by chance, which ``words``
+    tells. Items without a word are in no document, and null and empty texts hold nothing. A
     repeated document or item gives repeated rows.
 
     Items are searched for block by block, each block in one pass over all documents.
