@@ -19,8 +19,8 @@ from patmill.sources.tables import ImportInputs
 
 
 def stream_records(spark: SparkSession, folder: str, pattern: str, schema,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Record files landing in ``folder`` as a stream.
+                   files_per_batch: int = 1000) -> DataFrame:
+    """Record files landing in ``folder`` as a stream, up to ``files_per_batch`` in one micro-batch.
 
     ``pattern`` names files there, or tables stored as folders, of which every file is read.
     """

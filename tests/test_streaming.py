@@ -53,6 +53,16 @@ def test_stream_import_numbers_across_batches(spark, data_dir, scratch):
     assert labels == list(range(labels[0], labels[0] + len(labels)))
 
 
+def test_small_files_are_imported_together(spark, data_dir, scratch):
+    inputs = ImportInputs.from_folder(spark, f"{data_dir}/sf0.001")
+    inputs.records.repartition(6).write.parquet(f"{scratch}/in/patent_records.parquet")
+    records = stream_records(spark, f"{scratch}/in", "patent_records*.parquet", inputs.records.schema)
+    target = ParquetTarget(spark, f"{scratch}/target")
+    run_import_stream(spark, inputs, records, target, f"{scratch}/checkpoint", strict_lookups=False)
+    assert target.batches().count() == 1
+    assert target.committed("patents").count() == ImportPlan.prepare(inputs).patents().count()
+
+
 def test_stream_import_over_many_files_matches_one_batch(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     inputs = ImportInputs.from_folder(spark, root)

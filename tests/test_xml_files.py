@@ -53,7 +53,11 @@ def test_import_sets_damaged_files_aside(spark, scratch):
             out.write(text)
     target = ParquetTarget(spark, f"{scratch}/target")
     paths = [f"{scratch}/{name}" for name in contents]
-    rows = import_xml_files(make_inputs(spark, None), paths, target).collect()
+    imported = import_xml_files(make_inputs(spark, None), paths, target)
+    for path in paths:  # the result comes from the target, not from the files
+        with open(path, "w") as out:
+            out.write("<r/>")
+    rows = imported.collect()
     assert sorted(tuple(r) for r in rows) == [
         ("PB000042", "US1 A1", paths[0]), ("PB000043", "US2 A1", paths[0]), ("PB000044", "US3 A1", paths[1])]
     assert target.committed("patents").count() == 3
