@@ -89,6 +89,30 @@ def test_every_word_is_clustered_by_its_direct_neighbours(spark, monkeypatch):
     assert score[0] > score[1] + 2
 
 
+def test_words_that_are_not_held_have_classes(spark, monkeypatch):
+    """Made-up texts in which ordinary words of two kinds take turns; only the frequent ones are held."""
+    monkeypatch.setattr(class_model, "CLASSES", 2)
+    monkeypatch.setattr(class_model, "SHARE", 1e-3)
+    rng, texts = np.random.default_rng(6), []
+    for i in range(600):
+        pairs = (300 * rng.random((40, 2)) ** 3).astype(int)
+        texts.append(" ".join(f"a{x} b{y}" for x, y in pairs))
+    model, others = class_model.train(documents(spark, texts))
+    counts = Counter(w for t in texts for w in t.split())
+    assert len(model.held) == sum(n >= 1e-3 * model.tokens for n in counts.values()) < 300
+    classes = len(model.transition) - 2
+    placed = others.where(F.col("group") < classes).groupBy("group").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    assert sum(r.words for r in placed) == sum(3 <= n < 1e-3 * model.tokens for n in counts.values()) > 100
+    rows = spark.createDataFrame([(0, "a1 b290 a2 b280", True), (1, "a1 a290 a2 a280", True)], "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in class_model.score(rows, model, others).collect()}
+    assert score[0] > score[1] + 2
+    assert np.allclose((10 ** model.transition).sum(axis=1), 1)
+    known = np.bincount(model.group[:-2], 10 ** model.emission[:-2], classes)
+    for r in placed:
+        known[r.group] += r.n / model.mass[r.group]
+    assert np.allclose(known, 1)
+
+
 def test_neighbours_of_frequent_words_are_counted_in_parts(spark, monkeypatch):
     texts = [prose(200, i, 12) for i in range(30)] + [None, ""]
     docs = documents(spark, texts)
