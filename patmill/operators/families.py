@@ -53,18 +53,23 @@ def resolve_inventors(records: DataFrame) -> DataFrame:
     def names(parties: str) -> Column:
         return F.transform(F.coalesce(parties, F.array()), lambda p: F.coalesce(name_words(p["name"]), F.lit("")))
 
-    patents = stable(records.select(*POSITION, names("inventors").alias("inventors"), names("assignees").alias("assignees"))
-                     .where(F.size("inventors") > 0).dropDuplicates(POSITION))
-    # All occurrences of a name on one patent are one person, for whom the first one stands.
-    occurrences = patents.select(*POSITION, "inventors", "assignees", F.posexplode("inventors").alias("_i", "name")).where("name <> ''").select(
-        *POSITION, (F.col("_i") + 1).alias("entry_no"), "name", "inventors", "assignees",
-        F.struct(*POSITION, F.array_position("inventors", F.col("name")).cast("int").alias("entry_no")).alias("node"))
-    own = occurrences.where("entry_no = node.entry_no")
-    shared = F.concat(
-        F.transform(F.array_distinct("assignees"), lambda n: F.struct(F.lit("assignee").alias("role"), n.alias("other"))),
-        F.transform(F.array_except("inventors", F.array("name")), lambda n: F.struct(F.lit("inventor").alias("role"), n.alias("other"))))
-    keyed = own.select("node", "name", F.explode(shared).alias("with")).where("with.other <> ''").select(
-        "node", F.struct("name", "with").alias("key"))
-    people = _sizes(stable(groups_by_shared_keys(own.select("node"), keyed)), "patents")
-    first = [F.col(f"first.{c}").alias(f"first_{c}") for c in [*POSITION, "entry_no"]]
-    return occurrences.select(*POSITION, "entry_no", "node").join(people, "node").select(*POSITION, "entry_no", *first, "patents")
+    def shared(role: str, others: Column) -> Column:
+        """Keys of 128 bits, one for each other name that may link the name to its namesakes."""
+        return F.transform(F.filter(others, lambda n: n != ""), lambda n: F.struct(
+            F.xxhash64("name", F.lit(role), n).alias("one"), F.xxhash64(n, F.lit(role), "name").alias("two")))
+
+    patents = (records.select(*POSITION, names("inventors").alias("inventors"), names("assignees").alias("assignees"))
+               .where(F.size("inventors") > 0).dropDuplicates(POSITION))
+    entries = F.filter(F.transform("inventors", lambda n, i: F.when(n == F.col("name"), i + 1)), lambda i: i.isNotNull())
+    # All occurrences of a name on one patent are one person. They get a number, as links between numbers take least room.
+    own = stable(patents.select("*", F.explode(F.array_distinct("inventors")).alias("name")).where("name <> ''").select(
+        F.monotonically_increasing_id().alias("node"), *POSITION, entries.alias("entries"),
+        F.concat(shared("assignee", F.array_distinct("assignees")),
+                 shared("inventor", F.array_except("inventors", F.array("name")))).alias("keys")))
+    groups = groups_by_shared_keys(own.select("node"), own.select("node", F.explode("keys").alias("key")))
+    members = stable(own.drop("keys").join(groups, "node").drop("node"))
+    people = members.groupBy("first").agg(
+        F.min(F.struct(*POSITION, F.col("entries")[0].alias("entry_no"))).alias("person"), F.count(F.lit(1)).alias("patents"))
+    return members.join(people, "first").select(
+        *POSITION, F.explode("entries").alias("entry_no"),
+        *[F.col(f"person.{c}").alias(f"first_{c}") for c in [*POSITION, "entry_no"]], "patents")

@@ -3,6 +3,8 @@
 import random
 import re
 
+from patmill.operators import families
+from patmill.operators.components import groups_by_shared_keys
 from patmill.operators.families import patent_families, resolve_inventors
 from tests.fixtures import record, records
 
@@ -83,6 +85,21 @@ def test_one_very_common_name(spark):
     assert {(r.first_family_pos, r.patents) for r in found} == {(0, 300), (1, 300), (2, 300)}
 
 
+def test_links_between_inventors_hold_no_names(spark, monkeypatch):
+    """Names are long, and each is linked through every company and co-inventor."""
+    seen = []
+
+    def watched(nodes, keyed):
+        seen.extend([nodes.schema.simpleString(), keyed.schema.simpleString()])
+        return groups_by_shared_keys(nodes, keyed)
+
+    monkeypatch.setattr(families, "groups_by_shared_keys", watched)
+    rows = [record(0, i, 0, pn=str(i), inventors=[("Ada Vela", None), ("Vela, Ada", None)], assignees=[("Firm", None)]) for i in range(2)]
+    found = sorted(tuple(r) for r in resolve_inventors(records(spark, rows)).collect())
+    assert found == [(0, i, 0, n, 0, 0, 0, 1, 2) for i in range(2) for n in (1, 2)]
+    assert seen and not any("string" in schema for schema in seen)
+
+
 def test_nothing_to_group(spark):
     assert patent_families(records(spark, [])).count() == resolve_inventors(records(spark, [])).count() == 0
     lone = records(spark, [record(pn=None, priorities=None, inventors=None)])
