@@ -20,8 +20,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that read like trusted text of their language."""
-    passes = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.where(passes.log_perplexity(F.col("text")) <= passes.limit_for(F.col("lang")))
+    return quality.passing(docs, quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -38,6 +38,23 @@ def test_kneser_ney_probabilities_sum_to_one():
         assert abs(total - 1) < 1e-9
 
 
+def test_every_text_is_learned_from_wherever_it_is_counted(spark, monkeypatch):
+    """Made-up texts of a few very frequent words and many others, against the model of all of them in one place."""
+    monkeypatch.setattr(quality, "CHUNK", 3000)
+    texts = [prose(150, i, 60 + 300 * (i % 2)) + " the end" * (i % 5 * 20) for i in range(300)] + [None, "", "new words", "the " * 500]
+    docs = documents(spark, texts)
+    hashes = [quality.word_hashes((x or "").encode()) for x in texts]
+    model = quality.fit([x for i, x in enumerate(hashes) if i < 250])
+    learned = quality.learn(docs.where("doc_id < 250"))
+    assert max(learned.words.value.spread) > 1
+    found = {r.doc_id: r for r in quality.surprises(docs, learned).collect()}
+    assert len(found) == len(texts)
+    for i, words in enumerate(hashes):
+        assert found[i].words == len(words) and abs(found[i].total - model.surprise(words).sum()) < 1e-3
+    few = [r[0] for r in quality.passing(docs, quality.train(docs, docs.selectExpr("doc_id", "1 as quality", "0 as toxic"))).select("doc_id").collect()]
+    assert len(few) == len(set(few)) > 290 and not {300, 301} & set(few)
+
+
 def test_quality_keeps_text_like_the_trusted(spark):
     texts = [prose(60, i, 80) for i in range(200)] + [f"zz{i} " * 50 for i in range(20)] + [None, ""]
     docs = documents(spark, texts)
@@ -53,7 +70,7 @@ def test_rare_languages_have_their_own_limit(spark):
     rows = [(i, sentence("en" if i % 20 else "fr", i), "en" if i % 20 else "fr") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
-    assert set(quality.train(docs, labels, sample=600).limits) == {"en", "fr"}
+    assert set(quality.train(docs, labels).limits) == {"en", "fr"}
 
 
 def test_class_model_counts_and_scores(spark, monkeypatch):
