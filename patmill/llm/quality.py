@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ SHARE = 1e-7
 CHUNK, TEXTS = 1 << 19, 1 << 16
 #: Trusted words in a part of the model.
 PART = 1 << 22
+#: Bits that mark the IDs of trusted documents.
+PLACES = 1 << 25
 #: Words of usual surprise that are added to each text.
 CALM = 30
 #: Surprise is added up in whole steps of this size, so that the order of the parts doesn't matter.
@@ -469,6 +472,24 @@ class QualityFilter:
         return F.coalesce(F.element_at(F.create_map(*known), lang), F.lit(self.limit)) if known else F.lit(self.limit)
 
 
+def _maybe_among(ids: DataFrame) -> Column:
+    """True for every ``doc_id`` of ``ids`` and for few others; takes ``PLACES`` bits, whatever the number of IDs."""
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(PLACES))
+    found = (ids.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    table = np.zeros(PLACES // 8, np.uint8)
+    for bucket, bits in found:
+        table[(bucket - 1) * len(bits):bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return marked(place)
+
+
 def train(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 0.15) -> QualityFilter:
     """Learn from all trusted documents: those labelled good and not toxic.
 
@@ -479,9 +500,12 @@ def train(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: fl
     """
     trusted = stable(labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct())
     held_out = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(3)) == 0
-    # The trusted texts are read several times; stored, they are found among all texts only once.
+    # The trusted texts are read several times; stored, they are found among all texts only once. Most others are left out
+    # before the join, which would shuffle their texts in vain.
     path = fresh_path(docs.sparkSession, "trusted-texts")
-    docs.where(~held_out).select("doc_id", "text").join(trusted.where(~held_out), "doc_id", "left_semi").select("text").write.parquet(path)
+    chosen = trusted.where(~held_out)
+    (docs.where(~held_out).select("doc_id", "text").where(_maybe_among(chosen)).join(chosen, "doc_id", "left_semi")
+     .select("text").write.parquet(path))
     learned = learn(docs.sparkSession.read.schema("text string").parquet(path))
     totals = stable(surprises(docs, learned))
     held = totals.where(held_out & (F.col("words") > 0)).join(trusted, "doc_id", "left_semi")

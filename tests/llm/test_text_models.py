@@ -55,6 +55,22 @@ def test_every_text_is_learned_from_wherever_it_is_counted(spark, monkeypatch):
     assert len(few) == len(set(few)) > 290 and not {300, 301} & set(few)
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    """Made-up texts; some rows repeat, share an ID with another text or have none."""
+    good, bad = [(i, prose(60, i, 80)) for i in range(200)], "zz yy " * 50
+    docs = documents(spark, [*good, good[3], (5, bad), (None, bad), (None, good[7][1])])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(150) if i != 5], "doc_id long, quality int, toxic int")
+    kept = Counter((r.doc_id, r.text) for r in quality.passing(docs, quality.train(docs, labels)).collect())
+    assert kept[good[3]] == 2 and kept[(None, good[7][1])] == kept[good[5]] == 1
+    assert not kept[(5, bad)] and not kept[(None, bad)]
+
+
+def test_trusted_ids_are_all_marked(spark):
+    ids = spark.range(-3000, 90_000, 7).withColumnRenamed("id", "doc_id")
+    marked = spark.range(-3000, 90_000).withColumnRenamed("id", "doc_id").where(quality._maybe_among(ids))
+    assert marked.join(ids, "doc_id", "left_semi").count() == ids.count() <= marked.count() < 1.1 * ids.count()
+
+
 def test_quality_keeps_text_like_the_trusted(spark):
     texts = [prose(60, i, 80) for i in range(200)] + [f"zz{i} " * 50 for i in range(20)] + [None, ""]
     docs = documents(spark, texts)
