@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from patmill.llm.class_model import Places
 from patmill.llm.words import word_lists
-from patmill.session import fresh_path, stable
+from patmill.session import stable, written
 
 #: Share of the trusted words from which a word has a number and a frequency of its own, which at most ten million reach.
 SHARE = 1e-7
@@ -27,6 +28,8 @@ SHARE = 1e-7
 CHUNK, TEXTS = 1 << 19, 1 << 16
 #: Trusted words in a part of the model.
 PART = 1 << 22
+#: Shares in which texts are scored one after another, since the triples of a share take more disk than its texts.
+SHARES = 4
 #: Bits that mark the IDs of trusted documents.
 PLACES = 1 << 25
 #: Words of usual surprise that are added to each text.
@@ -325,7 +328,7 @@ class Learned:
 def learn(docs: DataFrame) -> Learned:
     """Count the triples, pairs and words of the whole ``text`` of all rows."""
     spark, docs = docs.sparkSession, docs.select(F.col("text").cast("binary"))
-    counts = stable(_count_words(docs))
+    counts = written(_count_words(docs), "word-counts")
     tokens, different, texts = counts.agg(F.sum(F.when(F.col("word") != 0, F.col("n"))), F.count_if(F.col("word") != 0),
                                           F.sum(F.when(F.col("word") == 0, F.col("n")))).first()
     tokens = tokens or 0
@@ -333,13 +336,13 @@ def learn(docs: DataFrame) -> Learned:
     parts = min(max(tokens >> 18, 8), 64) + tokens // PART
     words = spark.sparkContext.broadcast(
         Words(top.column("word").to_numpy().astype(np.uint64), top.column("n").to_numpy(), texts or 0, parts))
-    triples_ = _dealt(docs, words, _LEARN)
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = np.zeros(4, np.int64)
         for _, rows in _parts(batches):
             grams, n = _all_grams(rows)
             some += tally(n)
+            yield _row(rows[0]["part"], _LEARN, [grams[0], np.diff(grams[1], prepend=np.uint64(0)), grams[2], n])
             follow, before = np.unique(_pair(grams[1], grams[2]), return_counts=True)
             home = words.value.home(follow >> np.uint64(32))
             order = np.argsort(home, kind="stable")
@@ -378,10 +381,8 @@ def learn(docs: DataFrame) -> Learned:
         yield pa.RecordBatch.from_arrays([*(pa.array([x.as_py()], x.type) for x in key), pa.array([total.tobytes()])],
                                          ["kind", "chunk", "part", "total"])
 
-    path = fresh_path(spark, "word-pairs")
-    pairs = _by_part(_by_part(triples_, parts).mapInArrow(paired, _ROW), parts).mapInArrow(merged, _ROW)
-    pairs.write.parquet(path)
-    pairs = spark.read.schema(_ROW).parquet(path)
+    counted = written(_by_part(_dealt(docs, words, _LEARN), parts).mapInArrow(paired, _ROW), "word-triples")
+    pairs = written(_by_part(counted.where(F.col("kind") != _LEARN), parts).mapInArrow(merged, _ROW), "word-pairs")
     sums = (pairs.where(F.col("kind") >= _TALLY).groupBy("kind", "chunk", "part")
             .applyInArrow(summed, "kind int, chunk long, part int, total binary").collect())
     some = {r["chunk"]: np.frombuffer(r["total"], np.int64) for r in sums if r["kind"] == _TALLY}
@@ -392,7 +393,7 @@ def learn(docs: DataFrame) -> Learned:
     lowest = Lowest.of(np.arange(1, len(top) + 1, dtype=np.uint64), total[1:-1], int(total[-1]), different - len(top))
     nothing = np.zeros(4, np.int64)
     shared = spark.sparkContext.broadcast((lowest, tuple(discounts(some.get(n, nothing)) for n in (2, 3))))
-    return Learned(triples_.unionByName(pairs.where(F.col("kind") == _PAIRS)), words, shared)
+    return Learned(counted.where(F.col("kind") == _LEARN).unionByName(pairs.where(F.col("kind") == _PAIRS)), words, shared)
 
 
 def surprises(docs: DataFrame, learned: Learned) -> DataFrame:
@@ -434,9 +435,15 @@ def surprises(docs: DataFrame, learned: Learned) -> DataFrame:
         yield pa.RecordBatch.from_pylist(made, _SCORED)
 
     texts = docs.select(row_key(docs).alias("key"), F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("binary"))
-    rows = learned.rows.unionByName(_dealt(texts, learned.words, _SCORE))
-    return (_by_part(rows, learned.words.value.parts).mapInArrow(scored, _ROW)
-            .groupBy("chunk").applyInArrow(added, "key long, doc_id long, lang string, words long, total double"))
+
+    def share(number: int) -> DataFrame:
+        some = texts.where(F.pmod("key", F.lit(SHARES)) == number)
+        rows = learned.rows.unionByName(_dealt(some, learned.words, _SCORE))
+        made = (_by_part(rows, learned.words.value.parts).mapInArrow(scored, _ROW)
+                .groupBy("chunk").applyInArrow(added, "key long, doc_id long, lang string, words long, total double"))
+        return written(made, "surprises")
+
+    return reduce(DataFrame.unionByName, map(share, range(SHARES)))
 
 
 _SCORED = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("lang", pa.string()), ("words", pa.int64()), ("total", pa.float64())])
@@ -502,12 +509,11 @@ def train(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: fl
     held_out = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(3)) == 0
     # The trusted texts are read several times; stored, they are found among all texts only once. Most others are left out
     # before the join, which would shuffle their texts in vain.
-    path = fresh_path(docs.sparkSession, "trusted-texts")
     chosen = trusted.where(~held_out)
-    (docs.where(~held_out).select("doc_id", "text").where(_maybe_among(chosen)).join(chosen, "doc_id", "left_semi")
-     .select("text").write.parquet(path))
-    learned = learn(docs.sparkSession.read.schema("text string").parquet(path))
-    totals = stable(surprises(docs, learned))
+    texts = (docs.where(~held_out).select("doc_id", "text").where(_maybe_among(chosen))
+             .join(chosen, "doc_id", "left_semi").select("text"))
+    learned = learn(written(texts, "trusted-texts"))
+    totals = surprises(docs, learned)
     held = totals.where(held_out & (F.col("words") > 0)).join(trusted, "doc_id", "left_semi")
     total, words, count = held.agg(F.sum("total"), F.sum("words"), F.count("*")).first()
     if count < 4:

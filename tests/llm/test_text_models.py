@@ -1,4 +1,7 @@
+import os
+import time
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -65,6 +68,18 @@ def test_rows_are_judged_by_their_own_text(spark):
     assert not kept[(5, bad)] and not kept[(None, bad)]
 
 
+def test_shuffled_words_leave_the_disk_once_texts_are_scored(spark):
+    """Made-up texts."""
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", "/tmp"))
+    docs = documents(spark, [prose(60, i, 80) for i in range(200)])
+    before = set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+    found = quality.surprises(docs, quality.learn(docs))
+    deadline = time.monotonic() + 10
+    while (left := {x for x in folder.glob("blockmgr-*/*/shuffle_*.data") if x not in before}) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert sum(x.stat().st_size for x in left) < 20_000 and found.count() == 200
+
+
 def test_trusted_ids_are_all_marked(spark):
     ids = spark.range(-3000, 90_000, 7).withColumnRenamed("id", "doc_id")
     marked = spark.range(-3000, 90_000).withColumnRenamed("id", "doc_id").where(quality._maybe_among(ids))
