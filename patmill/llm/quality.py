@@ -26,6 +26,8 @@ from patmill.session import stable, written
 SHARE = 1e-7
 #: Words that a task deals out at a time, and the most texts among them.
 CHUNK, TEXTS = 1 << 19, 1 << 16
+#: Triples in a stored row; Spark handles rows of several hundred kB with less memory than larger ones.
+SLICE = 1 << 16
 #: Trusted words in a part of the model.
 PART = 1 << 22
 #: Shares in which texts are scored one after another, since the triples of a share take more disk than its texts.
@@ -342,7 +344,9 @@ def learn(docs: DataFrame) -> Learned:
         for _, rows in _parts(batches):
             grams, n = _all_grams(rows)
             some += tally(n)
-            yield _row(rows[0]["part"], _LEARN, [grams[0], np.diff(grams[1], prepend=np.uint64(0)), grams[2], n])
+            for start in range(0, len(n), SLICE):
+                first, middle, last = grams[:, start:start + SLICE]
+                yield _row(rows[0]["part"], _LEARN, [first, np.diff(middle, prepend=np.uint64(0)), last, n[start:start + SLICE]])
             follow, before = np.unique(_pair(grams[1], grams[2]), return_counts=True)
             home = words.value.home(follow >> np.uint64(32))
             order = np.argsort(home, kind="stable")

@@ -44,6 +44,7 @@ def test_kneser_ney_probabilities_sum_to_one():
 def test_every_text_is_learned_from_wherever_it_is_counted(spark, monkeypatch):
     """Made-up texts of a few very frequent words and many others, against the model of all of them in one place."""
     monkeypatch.setattr(quality, "CHUNK", 3000)
+    monkeypatch.setattr(quality, "SLICE", 1000)
     texts = [prose(150, i, 60 + 300 * (i % 2)) + " the end" * (i % 5 * 20) for i in range(300)] + [None, "", "new words", "the " * 500]
     docs = documents(spark, texts)
     hashes = [quality.word_hashes((x or "").encode()) for x in texts]
